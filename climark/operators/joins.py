@@ -1,0 +1,20 @@
+"""Join helpers for dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for a broadcast join only when its row count is proven small.
+
+    Counting a dimension is one cheap job.  Beyond the bound the plain
+    DataFrame is returned and Catalyst plans a shuffled join, which adaptive
+    execution may still turn into a broadcast from runtime sizes.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim

@@ -13,8 +13,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climark.operators import annual, cleaning, climate
-from climark.sources.tables import station_days
+from climark.operators import annual, approx, cleaning, climate, geo, quality, stations
+from climark.sources import boundaries
+from climark.sources.tables import read_table, station_days
+
+# The network's reference site, re-sent with every delivery.
+REFERENCE_STATION = "13999001"
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +139,115 @@ def monthly_precipitation(spark: SparkSession, folder: str, years: Iterable[int]
 def department_year_temperature(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
     """Mean lowland temperature per department and year."""
     return climate.department_year_temperature(_lowland(spark, folder, years))
+
+
+def department_mean_temperature(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Mean lowland temperature per department."""
+    return geo.department_mean_temperature(_lowland(spark, folder, years))
+
+
+def region_mean_temperature(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Mean lowland temperature per region."""
+    return geo.region_mean_temperature(_lowland(spark, folder, years), read_table(spark, folder, "dept_regions"))
+
+
+def region_year_temperature(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Mean lowland temperature per region and year."""
+    return geo.region_year_temperature(_lowland(spark, folder, years), read_table(spark, folder, "dept_regions"))
+
+
+def read_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Both boundary layers, one row per area."""
+    return boundaries.features(read_table(spark, folder, "geo_layers"))
+
+
+def department_choropleth(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Department means with their boundaries."""
+    return geo.department_choropleth(_lowland(spark, folder, years), read_boundaries(spark, folder))
+
+
+def region_choropleth(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Region means with their boundaries."""
+    return geo.region_choropleth(
+        _lowland(spark, folder, years), read_table(spark, folder, "dept_regions"), read_boundaries(spark, folder)
+    )
+
+
+def observations_with_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean daily rows with their region."""
+    return geo.attach_region(clean_rows(spark, folder), read_table(spark, folder, "dept_regions"))
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, date span and station names of the stored typed table."""
+    return quality.table_profile(station_days(spark, folder))
+
+
+def missing_value_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing percentages of the six measures after cleaning."""
+    return quality.missing_value_rates(clean_rows(spark, folder))
+
+
+def quality_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows per quality flag."""
+    return quality.quality_flag_counts(clean_rows(spark, folder))
+
+
+def missing_rates_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing percentages per department after cleaning."""
+    return quality.missing_rates_by_department(clean_rows(spark, folder))
+
+
+def quality_by_department_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete and partial rows per department and year."""
+    return quality.quality_by_department_year(clean_rows(spark, folder))
+
+
+def retention_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows lost in cleaning and the share kept."""
+    typed = station_days(spark, folder)
+    return quality.retention(typed, cleaning.clean_observations(typed))
+
+
+def station_identity_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Names, positions and altitudes each station was stored under."""
+    return stations.station_identity_variants(clean_rows(spark, folder))
+
+
+def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported and complete days per station and year."""
+    return stations.station_year_coverage(clean_rows(spark, folder))
+
+
+def stations_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Station ids, names and rows per department."""
+    return stations.stations_per_department(clean_rows(spark, folder))
+
+
+def station_warming_trend(spark: SparkSession, folder: str, min_years: int = 10) -> DataFrame:
+    """Per-station slope of yearly mean temperature, per decade."""
+    return stations.station_warming_trend(clean_rows(spark, folder), min_years)
+
+
+def station_daily_history(
+    spark: SparkSession, folder: str, station: str = REFERENCE_STATION, from_date=None, to_date=None
+) -> DataFrame:
+    """One station's clean daily rows over a date range (default: the reference site)."""
+    return stations.station_daily_history(clean_rows(spark, folder), station, from_date, to_date)
+
+
+def approx_yearly_temperature_quantiles(
+    spark: SparkSession, folder: str, years: Iterable[int] | None = None
+) -> DataFrame:
+    """Approximate yearly percentiles of lowland daily mean temperature."""
+    return approx.approx_yearly_temperature_quantiles(_lowland(spark, folder, years))
+
+
+def approx_station_name_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct clean station names."""
+    return approx.approx_station_name_count(clean_rows(spark, folder))
+
+
+def approx_stations_per_year(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Approximate number of reporting lowland stations per year."""
+    return approx.approx_stations_per_year(_lowland(spark, folder, years))
