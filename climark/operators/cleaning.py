@@ -375,3 +375,31 @@ SELECT CAST(position AS INTEGER) AS position, step, CAST(n AS BIGINT) AS n FROM
   SELECT 7, 'range_vent_moyen', range_vent_moyen FROM c UNION ALL
   SELECT 8, 'incoherent', incoherent FROM c UNION ALL
   SELECT 9, 'names_standardized', names_standardized FROM c)"""
+
+CLEANING_AUDIT_SQL = f"""WITH {CLEAN_ROWS_CTE},
+empty AS (
+  SELECT id, 'empty' AS rule, CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS DOUBLE) AS old_number,
+    CAST(NULL AS VARCHAR) AS old_name, CAST(NULL AS BIGINT) AS kept_id
+  FROM station_days
+  WHERE temp_moyenne IS NULL AND temp_max IS NULL AND temp_min IS NULL AND precipitation IS NULL),
+dup AS (
+  SELECT a.id, 'duplicate', NULL, NULL, NULL,
+    (SELECT min(b.id) FROM s1 b WHERE b.num_poste = a.num_poste AND b.date = a.date)
+  FROM s1 a WHERE a.num_poste IS NOT NULL
+    AND EXISTS (SELECT 1 FROM s1 b WHERE b.num_poste = a.num_poste AND b.date = a.date AND b.id < a.id)),
+rng AS (
+  SELECT id, 'range', 'temp_min', temp_min, NULL, NULL FROM s2 WHERE NOT temp_min BETWEEN -40 AND 40
+  UNION ALL SELECT id, 'range', 'temp_max', temp_max, NULL, NULL FROM s2 WHERE NOT temp_max BETWEEN -30 AND 50
+  UNION ALL SELECT id, 'range', 'temp_moyenne', temp_moyenne, NULL, NULL FROM s2 WHERE NOT temp_moyenne BETWEEN -35 AND 45
+  UNION ALL SELECT id, 'range', 'precipitation', precipitation, NULL, NULL FROM s2 WHERE NOT precipitation BETWEEN 0 AND 500
+  UNION ALL SELECT id, 'range', 'vent_moyen', vent_moyen, NULL, NULL FROM s2 WHERE NOT vent_moyen BETWEEN 0 AND 100),
+inc AS (
+  SELECT id, 'incoherent', 'temp_min', temp_min, NULL, NULL FROM s3 WHERE temp_min > temp_max
+  UNION ALL SELECT id, 'incoherent', 'temp_max', temp_max, NULL, NULL FROM s3 WHERE temp_min > temp_max),
+nm AS (
+  SELECT id, 'name', 'nom_station', NULL, nom_station, NULL FROM s2
+  WHERE upper(trim(nom_station, ' ')) IS DISTINCT FROM nom_station)
+SELECT * FROM empty UNION ALL SELECT * FROM dup UNION ALL SELECT * FROM rng
+UNION ALL SELECT * FROM inc UNION ALL SELECT * FROM nm"""
+
+REORGANIZE_STATION_DAYS_SQL = "SELECT * FROM station_days"

@@ -14,7 +14,7 @@ from pyspark.sql import Window
 
 from climark.config import DEFAULT_BOUNDS, MISSING_RATE_COLUMNS
 from climark.functions.rounding import rounded_mean, sql_rounded_ratio
-from climark.operators.cleaning import CLEAN_ROWS_CTE, correction_counts
+from climark.operators.cleaning import CLEAN_ROWS_CTE, CORRECTION_COUNTS_SQL, correction_counts
 
 
 def percent(part: Column, whole: Column, digits: int = 1) -> Column:
@@ -198,3 +198,30 @@ SELECT CAST(rows_before AS BIGINT) AS rows_before, CAST(rows_after AS BIGINT) AS
   CAST(rows_before - rows_after AS BIGINT) AS rows_removed,
   {sql_rounded_ratio('100 * rows_after', 'rows_before', 1)} AS pct_kept
 FROM b, a"""
+
+_REPORT_VALUES = f"""WITH {CLEAN_ROWS_CTE},
+b AS (SELECT count(*) AS n FROM station_days),
+a AS (SELECT count(*) AS n, min(date) AS d0, max(date) AS d1, count(DISTINCT nom_station) AS st,
+        {", ".join(f"count(CASE WHEN {c} IS NULL THEN 1 END) AS {name}" for name, c in MISSING_RATE_COLUMNS)}
+      FROM clean),
+corr AS ({{corrections}}),
+flags AS (SELECT data_quality, count(*) AS n FROM clean GROUP BY data_quality),
+rows AS (
+  SELECT 1 AS so, 0 AS o, 'summary' AS section, 'rows_before' AS metric, CAST(b.n AS VARCHAR) AS value FROM b
+  UNION ALL SELECT 1, 1, 'summary', 'rows_after', CAST(a.n AS VARCHAR) FROM a
+  UNION ALL SELECT 1, 2, 'summary', 'rows_removed', CAST(b.n - a.n AS VARCHAR) FROM a, b
+  UNION ALL SELECT 1, 3, 'summary', 'pct_kept', printf('%.1f', {sql_rounded_ratio('100 * a.n', 'b.n', 1)}) FROM a, b
+  UNION ALL SELECT 1, 4, 'summary', 'period_start', strftime(a.d0, '%Y-%m-%d') FROM a
+  UNION ALL SELECT 1, 5, 'summary', 'period_end', strftime(a.d1, '%Y-%m-%d') FROM a
+  UNION ALL SELECT 1, 6, 'summary', 'stations', CAST(a.st AS VARCHAR) FROM a
+  UNION ALL SELECT 2, position, 'corrections', step, CAST(n AS VARCHAR) FROM corr
+  {" ".join(f"UNION ALL SELECT 3, {i}, 'missing', '{name}', printf('%.1f', {sql_rounded_ratio(f'100 * a.{name}', 'a.n', 1)}) FROM a" for i, (name, _) in enumerate(MISSING_RATE_COLUMNS))}
+  UNION ALL SELECT 4, row_number() OVER (ORDER BY n DESC, data_quality), 'quality', data_quality, CAST(n AS VARCHAR) FROM flags
+  UNION ALL SELECT 5, 0, 'thresholds', 'temp_min', '[-40.0, 40.0]'
+  UNION ALL SELECT 5, 1, 'thresholds', 'temp_max', '[-30.0, 50.0]'
+  UNION ALL SELECT 5, 2, 'thresholds', 'temp_moyenne', '[-35.0, 45.0]'
+  UNION ALL SELECT 5, 3, 'thresholds', 'precipitation', '[0.0, 500.0]'
+  UNION ALL SELECT 5, 4, 'thresholds', 'vent_moyen', '[0.0, 100.0]')
+SELECT CAST(row_number() OVER (ORDER BY so, o) AS INTEGER) AS position, section, metric, value FROM rows"""
+
+QUALITY_REPORT_SQL = _REPORT_VALUES.replace("{corrections}", CORRECTION_COUNTS_SQL)

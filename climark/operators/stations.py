@@ -125,3 +125,8 @@ SELECT num_poste, CAST(count(*) AS BIGINT) AS n_years, CAST(min(annee) AS INTEGE
   CAST(max(annee) AS INTEGER) AS last_year, avg(y) AS mean_temp,
   10 * regr_slope(y, CAST(annee AS DOUBLE)) AS slope_per_decade
 FROM y GROUP BY num_poste HAVING count(*) >= 10"""
+
+STATION_DAILY_HISTORY_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT date, id, nom_station, lat, lon, altitude, temp_moyenne, temp_max, temp_min, precipitation,
+  duree_gel, vent_moyen, data_quality
+FROM clean WHERE num_poste = '13999001'"""

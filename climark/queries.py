@@ -14,8 +14,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from climark.operators import annual, approx, cleaning, climate, geo, quality, stations
-from climark.sources import boundaries
-from climark.sources.tables import read_table, station_days
+from climark.plans import load, nightly
+from climark.session import new_run_dir
+from climark.sources import boundaries, daily_lines
+from climark.sources.tables import read_table, station_days, table_path
 
 # The network's reference site, re-sent with every delivery.
 REFERENCE_STATION = "13999001"
@@ -51,8 +53,99 @@ def correction_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_annual_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Annual station summary over the stored typed rows."""
-    return annual.annual_summary(station_days(spark, folder))
+    """Replace the stored annual summary with one over the stored typed rows."""
+    run = new_run_dir(spark, "refresh_annual_summary")
+    return nightly.refresh_annual(spark, station_days(spark, folder), f"{run}/annual")
+
+
+def clean_station_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the typed table; publish clean rows, annual summary, report and audit."""
+    run = new_run_dir(spark, "clean_station_days")
+    return nightly.CleanJob(spark, run).run(station_days(spark, folder), with_audit=False)
+
+
+def annual_summary_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored annual summary with one over the clean rows."""
+    run = new_run_dir(spark, "annual_summary_clean")
+    return nightly.refresh_annual(spark, clean_rows(spark, folder), f"{run}/annual")
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the cleaning report as a table and a text file; return the table."""
+    run = new_run_dir(spark, "quality_report")
+    typed = station_days(spark, folder)
+    return nightly.CleanJob(spark, run).write_report(typed, cleaning.clean_observations(typed))
+
+
+def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the clean table and, beside it, the audit of every change."""
+    run = new_run_dir(spark, "cleaning_audit")
+    job = nightly.CleanJob(spark, run)
+    job.run(station_days(spark, folder), with_audit=True)
+    return job.audit.read()
+
+
+def reorganize_station_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the typed table, rows unchanged, in the lookup-friendly layout."""
+    run = new_run_dir(spark, "reorganize_station_days")
+    return nightly.reorganize(spark, station_days(spark, folder), f"{run}/station_days")
+
+
+def _lines_and_files(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "daily_lines"), read_table(spark, folder, "delivered_files")
+
+
+def parse_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of every received delivered file."""
+    return daily_lines.parse_daily_lines(*_lines_and_files(spark, folder))
+
+
+def rejected_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the data lines that give no row, with the reason."""
+    run = new_run_dir(spark, "rejected_daily_lines")
+    rejected = daily_lines.rejected_daily_lines(*_lines_and_files(spark, folder))
+    return nightly.write_quarantine(spark, rejected, f"{run}/quarantine")
+
+
+def departments_to_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered department and whether it still needs loading."""
+    return load.departments_to_load(read_table(spark, folder, "delivered_files"), station_days(spark, folder))
+
+
+def delivered_file_status(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load does with each delivered file, and the rows it takes."""
+    lines, files = _lines_and_files(spark, folder)
+    plan = load.plan_load(lines, files, station_days(spark, folder))
+    return plan.select("file_name", "departement", "status", "rows_loaded")
+
+
+def _store(spark: SparkSession, folder: str, run: str) -> load.TypedStore:
+    return load.TypedStore(spark, f"{run}/typed", [table_path(folder, "station_days")])
+
+
+def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new department files into the typed table; return the rows appended."""
+    run = new_run_dir(spark, "load_daily_files")
+    job = load.LoadJob(_store(spark, folder, run), annual_root=f"{run}/annual")
+    return job.appended(job.run(*_lines_and_files(spark, folder)))
+
+
+def load_and_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly refresh: load new files, then clean the whole typed table."""
+    run = new_run_dir(spark, "load_and_clean")
+    store = _store(spark, folder, run)
+    load.LoadJob(store).run(*_lines_and_files(spark, folder))
+    return nightly.CleanJob(spark, f"{run}/cleaned").run(store.read(), with_audit=False)
+
+
+def publish_dashboard_datasets(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Clean, then publish one dataset per dashboard chart; return the index."""
+    run = new_run_dir(spark, "publish_dashboard_datasets")
+    clean = nightly.CleanJob(spark, f"{run}/cleaned").run(station_days(spark, folder), with_audit=False)
+    return nightly.publish_dashboard(
+        spark, clean, read_table(spark, folder, "dept_regions"), read_boundaries(spark, folder),
+        f"{run}/dashboard", years,
+    )
 
 
 def yearly_mean_temperature(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
