@@ -56,13 +56,14 @@ def missing_rates_by_department(clean: DataFrame) -> DataFrame:
     )
 
 
+def flag_counts(clean: DataFrame) -> DataFrame:
+    """Rows per quality flag, unordered (also runs as a streaming aggregate)."""
+    return clean.groupBy("data_quality").agg(F.count("*").alias("n"))
+
+
 def quality_flag_counts(clean: DataFrame) -> DataFrame:
     """Rows per quality flag, largest first."""
-    return (
-        clean.groupBy("data_quality")
-        .agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"), F.asc("data_quality"))
-    )
+    return flag_counts(clean).orderBy(F.desc("n"), F.asc("data_quality"))
 
 
 def quality_by_department_year(clean: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from climark.plans import load, nightly
 from climark.session import new_run_dir
 from climark.sources import boundaries, daily_lines
 from climark.sources.tables import read_table, station_days, table_path
+from climark.streaming import jobs as sjobs
+from climark.schema import ANNUAL_KEYS
 
 # The network's reference site, re-sent with every delivery.
 REFERENCE_STATION = "13999001"
@@ -344,3 +346,45 @@ def approx_station_name_count(spark: SparkSession, folder: str) -> DataFrame:
 def approx_stations_per_year(spark: SparkSession, folder: str, years: Iterable[int] | None = None) -> DataFrame:
     """Approximate number of reporting lowland stations per year."""
     return approx.approx_stations_per_year(_lowland(spark, folder, years))
+
+
+def _stream_summary(
+    spark: SparkSession, folder: str, job: str, summarise, keys: list[str]
+) -> DataFrame:
+    run = new_run_dir(spark, job)
+    query, log = sjobs.start_summary(spark, table_path(folder, "station_days"), run, summarise, keys)
+    sjobs.run_until_idle(query)
+    return log.current()
+
+
+def stream_clean_station_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows appended by a checkpointed stream over the stored rows."""
+    run = new_run_dir(spark, "stream_clean_station_days")
+    sjobs.run_until_idle(sjobs.start_clean(spark, table_path(folder, "station_days"), run))
+    return sjobs.read_clean(spark, run)
+
+
+def stream_annual_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual station summary of clean rows, kept current by a stream."""
+    return _stream_summary(spark, folder, "stream_annual_summary", annual.annual_summary, ANNUAL_KEYS)
+
+
+def stream_yearly_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly mean lowland temperature, kept current by a stream."""
+    return _stream_summary(
+        spark, folder, "stream_yearly_mean_temperature",
+        lambda clean: climate.yearly_mean_temperature(climate.lowland(clean)), ["annee"],
+    )
+
+
+def stream_department_year_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean lowland temperature per department and year, kept current by a stream."""
+    return _stream_summary(
+        spark, folder, "stream_department_year_temperature",
+        lambda clean: climate.department_year_temperature(climate.lowland(clean)), ["departement", "annee"],
+    )
+
+
+def stream_quality_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of clean rows per quality flag."""
+    return _stream_summary(spark, folder, "stream_quality_flag_counts", quality.flag_counts, ["data_quality"])
