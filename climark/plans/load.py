@@ -121,27 +121,23 @@ def departments_to_load(files: DataFrame, typed: DataFrame) -> DataFrame:
     )
 
 
-def plan_load(lines: DataFrame, files: DataFrame, typed: DataFrame) -> DataFrame:
-    """Fate, row count and first id of every delivered file, in load order."""
-    logged = files.dropDuplicates(["file_name"])
-    pending = departments_to_load(files, typed)
+def file_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per received file: distinct lines, parsed rows, over-long values, dated header."""
     rec = received_lines(lines, files)
     line_counts = rec.groupBy("file_name").agg(F.count("*").alias("_lines"))
-    bound = bound_lines(lines, files)
-    parsed = bound.where(F.col("date").isNotNull())
+    parsed = bound_lines(lines, files).where(F.col("date").isNotNull())
     row_facts = parsed.groupBy("file_name").agg(
         F.count("*").alias("_rows"), F.max(too_long()).alias("_too_long")
     )
     header_line = rec.where(F.col("line_no") == 1).select(
         "file_name", F.array_contains(F.split("line", ";", -1), "AAAAMMJJ").alias("_header_date")
     )
-    facts = (
-        logged.join(broadcast_if_small(pending), "departement", "left")
-        .join(line_counts, "file_name", "left")
-        .join(row_facts, "file_name", "left")
-        .join(header_line, "file_name", "left")
-    )
-    status = (
+    return line_counts.join(row_facts, "file_name", "left").join(header_line, "file_name", "left")
+
+
+def file_status() -> Column:
+    """A file's fate from its delivery log row, pending flag and :func:`file_facts`."""
+    return (
         F.when(~F.coalesce(F.col("pending"), F.lit(True)), "already_loaded")
         .when(F.col("received_at").isNull(), "missing")
         .when(F.coalesce(F.col("_lines"), F.lit(0)) < F.col("declared_lines"), "cut_short")
@@ -149,6 +145,17 @@ def plan_load(lines: DataFrame, files: DataFrame, typed: DataFrame) -> DataFrame
         .when(F.coalesce(F.col("_too_long"), F.lit(False)), "value_too_long")
         .otherwise("loaded")
     )
+
+
+def plan_load(lines: DataFrame, files: DataFrame, typed: DataFrame) -> DataFrame:
+    """Fate, row count and first id of every delivered file, in load order."""
+    logged = files.dropDuplicates(["file_name"])
+    pending = departments_to_load(files, typed)
+    facts = (
+        logged.join(broadcast_if_small(pending), "departement", "left")
+        .join(file_facts(lines, files), "file_name", "left")
+    )
+    status = file_status()
     max_id = typed.agg(F.max("id")).first()[0] or 0
     # One row per delivered file: ordering the plan is a single small task.
     order = Window.orderBy(F.col("received_at").asc_nulls_last(), "file_name")

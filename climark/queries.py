@@ -19,6 +19,7 @@ from climark.session import new_run_dir
 from climark.sources import boundaries, daily_lines
 from climark.sources.tables import read_table, station_days, table_path
 from climark.streaming import jobs as sjobs
+from climark.streaming import load as sload
 from climark.schema import ANNUAL_KEYS
 
 # The network's reference site, re-sent with every delivery.
@@ -132,6 +133,34 @@ def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     return job.appended(job.run(*_lines_and_files(spark, folder)))
 
 
+def rerun_load_after_stop(spark: SparkSession, folder: str, stops: Iterable[int] = (1, 2)) -> DataFrame:
+    """Load in several bounded attempts, as after stops, then once more; return the typed table.
+
+    Each attempt in ``stops`` publishes at most that many files and ends, as
+    a load cut off mid-way would; the next attempt resumes the recorded
+    plan.  A final attempt completes the load and one more adds nothing.
+    """
+    run = new_run_dir(spark, "rerun_load_after_stop")
+    store = _store(spark, folder, run)
+    lines, files = _lines_and_files(spark, folder)
+    for n in stops:
+        load.LoadJob(store).run(lines, files, max_files=n)
+    load.LoadJob(store).run(lines, files)
+    load.LoadJob(store).run(lines, files)
+    return store.read()
+
+
+def stream_load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delivered lines with a checkpointed stream; return the rows it published."""
+    run = new_run_dir(spark, "stream_load_daily_files")
+    query, job = sload.start_load(
+        spark, table_path(folder, "daily_lines"), read_table(spark, folder, "delivered_files"),
+        station_days(spark, folder), run,
+    )
+    sjobs.run_until_idle(query)
+    return job.appended()
+
+
 def load_and_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly refresh: load new files, then clean the whole typed table."""
     run = new_run_dir(spark, "load_and_clean")
