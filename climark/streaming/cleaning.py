@@ -2,9 +2,9 @@
 
 The six cleaning rules are row-local except the de-duplication, which must
 remember across micro-batches which station-days already have a kept row.
-That memory is Spark's checkpointed state store, keyed by
-``(num_poste, date)``: the first non-empty row of a key is emitted and its id
-recorded; later copies of the key, in the same batch or much later, are
+That memory is Spark's checkpointed state store, keyed by station and
+year: the first non-empty row of each ``(num_poste, date)`` is emitted and
+its date recorded; later copies, in the same batch or much later, are
 dropped.  Rows arrive in id order, so the first row is the lowest id, the
 row the batch rules keep.  Emptiness is judged before the state, so a row
 dropped as empty never blocks a later non-empty copy.  Rows without a
@@ -27,7 +27,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from climark.config import DEFAULT_BOUNDS
 from climark.operators.cleaning import (
-    DEDUP_KEYS,
     drop_empty_rows,
     flag_quality,
     nullify_incoherent,
@@ -36,41 +35,54 @@ from climark.operators.cleaning import (
 )
 from climark.schema import CLEAN_COLUMNS, TYPED, TYPED_COLUMNS
 
-KEPT_STATE = "kept_id LONG"
+KEPT_STATE = "kept_dates ARRAY<DATE>"
+YEAR_KEY = "_year"
 
 # The state function runs in Python workers; ship it by value so executors
 # need only pandas and pyspark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _first_per_date(frames: pd.DataFrame) -> pd.DataFrame:
+    return frames.sort_values("id", kind="stable").drop_duplicates("date", keep="first")
+
+
 def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the lowest-id row of a station-day not seen before, and remember it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
+    """Emit, per date of one station-year, the lowest-id row of a day not kept before.
+
+    The group's rows arrive in Arrow batches; each is reduced to at most one
+    row per date before it is merged, so memory stays within a year of days
+    however often the station was re-sent.
+    """
+    kept = set(state.get[0]) if state.exists else set()
     best = None
     for pdf in batches:
-        if len(pdf) == 0:
+        fresh = pdf[~pdf["date"].isin(kept)] if kept else pdf
+        if len(fresh) == 0:
             continue
-        cand = pdf.loc[[pdf["id"].idxmin()]]
-        if best is None or int(cand["id"].iloc[0]) < int(best["id"].iloc[0]):
-            best = cand
-    if best is not None:
-        state.update((int(best["id"].iloc[0]),))
-        yield best
+        fresh = _first_per_date(fresh)
+        best = fresh if best is None else _first_per_date(pd.concat([best, fresh], ignore_index=True))
+    if best is None:
+        return
+    state.update((sorted(kept | set(best["date"])),))
+    yield best[list(TYPED_COLUMNS)]
 
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Streaming step 2: the first arriving row of each non-NULL station-day.
 
-    The state holds one id per station-day; a hot station re-sent many
-    times still spreads over its days, one small group each.
+    State is kept per station and year: the dates already kept, at most 366.
+    Grouping by year rather than by day makes one state call per
+    station-year instead of per station-day, and a station re-sent many
+    times still spreads over its years.
     """
     typed = rows.select(*TYPED_COLUMNS)
     has_key = F.col("num_poste").isNotNull() & F.col("date").isNotNull()
-    keyed = typed.where(has_key).groupBy(*DEDUP_KEYS).applyInPandasWithState(
-        _keep_first, TYPED, KEPT_STATE, "append", GroupStateTimeout.NoTimeout
+    keyed = (
+        typed.where(has_key)
+        .withColumn(YEAR_KEY, F.year("date"))
+        .groupBy("num_poste", YEAR_KEY)
+        .applyInPandasWithState(_keep_first, TYPED, KEPT_STATE, "append", GroupStateTimeout.NoTimeout)
     )
     return keyed.unionByName(typed.where(~has_key))
 
