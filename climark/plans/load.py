@@ -148,11 +148,16 @@ def file_status() -> Column:
 
 
 def plan_load(lines: DataFrame, files: DataFrame, typed: DataFrame) -> DataFrame:
-    """Fate, row count and first id of every delivered file, in load order."""
+    """Fate, row count and first id of every delivered file, in load order.
+
+    The pending flags come from a pass over the stored ids; that join is
+    left to the planner, whose runtime statistics broadcast it once its
+    size is known, rather than running the pass twice to count it first.
+    """
     logged = files.dropDuplicates(["file_name"])
     pending = departments_to_load(files, typed)
     facts = (
-        logged.join(broadcast_if_small(pending), "departement", "left")
+        logged.join(pending, "departement", "left")
         .join(file_facts(lines, files), "file_name", "left")
     )
     status = file_status()

@@ -51,10 +51,17 @@ def received_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(rec, "file_name").dropDuplicates(["file_name", "line_no"])
 
 
-def file_headers(received: DataFrame) -> DataFrame:
-    """Per file: header fields and the 1-based position of each wanted column (0 if absent)."""
-    h = received.where(F.col("line_no") == 1).select(
-        "file_name", F.split(F.col("line"), ";", -1).alias("header")
+def file_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per received file: header fields and the 1-based position of each wanted column (0 if absent).
+
+    Only line 1 of each file is read, a filter the Parquet scan pushes down,
+    so the header table costs a small fraction of a pass over the lines.
+    """
+    names = received_files(files).select("file_name")
+    h = (
+        lines.where(F.col("line_no") == 1).join(names, "file_name")
+        .dropDuplicates(["file_name"])
+        .select("file_name", F.split(F.col("line"), ";", -1).alias("header"))
     )
     return h.select(
         "file_name",
@@ -105,9 +112,8 @@ def type_fields(bound: DataFrame) -> DataFrame:
 
 def bound_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every data line of every received file, typed, valid or not."""
-    rec = received_lines(lines, files)
-    headers = file_headers(rec)
-    return type_fields(bind_fields(rec, headers, header_width(headers)))
+    headers = file_headers(lines, files)
+    return type_fields(bind_fields(received_lines(lines, files), headers, header_width(headers)))
 
 
 def parse_daily_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
