@@ -32,7 +32,8 @@ from climark.operators.annual import annual_summary
 from climark.operators.joins import broadcast_if_small
 from climark.plans import storage
 from climark.schema import ANNUAL, TYPED, TYPED_COLUMNS
-from climark.sources.daily_lines import bound_lines, received_files, received_lines, too_long
+from climark.config import DATE_HEADER
+from climark.sources.daily_lines import bound_lines, file_headers, too_long
 
 # Lines per numbering block: ids within a file are numbered block by block,
 # so no window ever holds more than this many rows.
@@ -121,18 +122,27 @@ def departments_to_load(files: DataFrame, typed: DataFrame) -> DataFrame:
     )
 
 
-def file_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per received file: distinct lines, parsed rows, over-long values, dated header."""
-    rec = received_lines(lines, files)
-    line_counts = rec.groupBy("file_name").agg(F.count("*").alias("_lines"))
-    parsed = bound_lines(lines, files).where(F.col("date").isNotNull())
-    row_facts = parsed.groupBy("file_name").agg(
-        F.count("*").alias("_rows"), F.max(too_long()).alias("_too_long")
+def file_facts(bound: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per received file: distinct lines (header included), parsed rows, over-long values, dated header.
+
+    ``bound`` is the typed data lines (:func:`bound_lines`) and ``headers``
+    the files' header rows (:func:`file_headers`); both hold each
+    ``(file_name, line_no)`` once, so counts are distinct lines.
+    """
+    parsed = F.col("date").isNotNull()
+    data = bound.groupBy("file_name").agg(
+        F.count("*").alias("_data_lines"),
+        F.count_if(parsed).alias("_rows"),
+        F.max(F.when(parsed, too_long())).alias("_too_long"),
+    )
+    head = headers.select(
+        "file_name", (F.col(f"_pos_{DATE_HEADER}") > 0).alias("_header_date"), F.lit(1).alias("_head")
     )
-    header_line = rec.where(F.col("line_no") == 1).select(
-        "file_name", F.array_contains(F.split("line", ";", -1), "AAAAMMJJ").alias("_header_date")
+    return data.join(head, "file_name", "full").select(
+        "file_name",
+        (F.coalesce(F.col("_data_lines"), F.lit(0)) + F.coalesce(F.col("_head"), F.lit(0))).alias("_lines"),
+        "_rows", "_too_long", "_header_date",
     )
-    return line_counts.join(row_facts, "file_name", "left").join(header_line, "file_name", "left")
 
 
 def file_status() -> Column:
@@ -147,18 +157,20 @@ def file_status() -> Column:
     )
 
 
-def plan_load(lines: DataFrame, files: DataFrame, typed: DataFrame) -> DataFrame:
+def plan_load(lines: DataFrame, files: DataFrame, typed: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Fate, row count and first id of every delivered file, in load order.
 
     The pending flags come from a pass over the stored ids; that join is
     left to the planner, whose runtime statistics broadcast it once its
     size is known, rather than running the pass twice to count it first.
+    ``bound`` is the typed data lines when already parsed and stored.
     """
+    bound = bound_lines(lines, files) if bound is None else bound
     logged = files.dropDuplicates(["file_name"])
     pending = departments_to_load(files, typed)
     facts = (
         logged.join(pending, "departement", "left")
-        .join(file_facts(lines, files), "file_name", "left")
+        .join(file_facts(bound, file_headers(lines, files)), "file_name", "left")
     )
     status = file_status()
     max_id = typed.agg(F.max("id")).first()[0] or 0
@@ -178,9 +190,11 @@ def plan_load(lines: DataFrame, files: DataFrame, typed: DataFrame) -> DataFrame
     )
 
 
-def numbered_rows(lines: DataFrame, files: DataFrame, plan: DataFrame) -> DataFrame:
+def numbered_rows(bound: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows of the plan's loaded files with their ids, in file order then line number.
 
+    ``bound`` is the typed data lines (:func:`bound_lines`).
+
     A row's id is its file's first id plus the rows of earlier line blocks
     plus its rank within its block; block counts are a small table, and
     each rank window covers at most one block.
@@ -189,7 +203,7 @@ def numbered_rows(lines: DataFrame, files: DataFrame, plan: DataFrame) -> DataFr
         plan.where(F.col("status") == "loaded").select("file_name", "id_start")
     )
     rows = (
-        bound_lines(lines, files).where(F.col("date").isNotNull())
+        bound.where(F.col("date").isNotNull())
         .join(loaded, "file_name")
         .withColumn("_block", F.floor(F.col("line_no") / ID_BLOCK))
     )
@@ -225,9 +239,14 @@ class LoadJob:
         p = self._open_plan()
         if p is None:
             p = f"{self.store.loads}/{uuid.uuid4().hex}"
-            plan_load(lines, files, self.store.read()).coalesce(1).write.parquet(f"{p}/plan")
+            bound_lines(lines, files).drop("line").write.parquet(f"{p}/parsed")
+            plan_load(lines, files, self.store.read(), self.parsed(p)).coalesce(1).write.parquet(f"{p}/plan")
         return p, self.spark.read.parquet(f"{p}/plan")
 
+    def parsed(self, plan_dir: str) -> DataFrame:
+        """The typed data lines a plan was made from, parsed once and stored with it."""
+        return self.spark.read.parquet(f"{plan_dir}/parsed")
+
     def run(self, lines: DataFrame, files: DataFrame, max_files: int | None = None) -> DataFrame:
         """Load pending files (at most ``max_files`` this run) and return the plan."""
         p, plan = self.plan(lines, files)
@@ -241,7 +260,7 @@ class LoadJob:
             wanted = broadcast_if_small(
                 plan.where(F.col("file_name").isin([r.file_name for r in todo])).select("file_name", "status", "id_start")
             )
-            (numbered_rows(lines, files, wanted)
+            (numbered_rows(self.parsed(p), wanted)
              .write.partitionBy("file_key", "departement").parquet(staged))
             for r in todo:
                 self.store.publish(staged, file_key(r.file_name))

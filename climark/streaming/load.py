@@ -32,7 +32,7 @@ from climark.operators.joins import broadcast_if_small
 from climark.plans import storage
 from climark.plans.load import TypedStore, departments_to_load, file_facts, file_key, file_status, numbered_rows
 from climark.schema import TABLE_SCHEMAS, TYPED
-from climark.sources.daily_lines import received_files
+from climark.sources.daily_lines import bound_lines, file_headers, received_files
 from climark.streaming.jobs import AVAILABLE_NOW, _trigger
 from climark.streaming.sources import read_stream
 
@@ -106,9 +106,10 @@ class StreamLoad:
             return
         lines = lines.where(F.col("file_name").isin(names))
         logged = received_files(self.files).where(F.col("file_name").isin(names))
+        bound = bound_lines(lines, self.files)
         judged = (
             logged.join(broadcast_if_small(self.pending), "departement", "left")
-            .join(file_facts(lines, self.files), "file_name", "inner")
+            .join(file_facts(bound, file_headers(lines, self.files)), "file_name", "inner")
             .withColumn("status", file_status())
             .where("status = 'loaded'")
         )
@@ -119,7 +120,7 @@ class StreamLoad:
         if not ready:
             return
         staged = storage.staging_dir(self.store.root)
-        numbered_rows(lines, self.files, plan).write.partitionBy("file_key", "departement").parquet(staged)
+        numbered_rows(bound, plan).write.partitionBy("file_key", "departement").parquet(staged)
         for name in ready:
             self.store.publish(staged, file_key(name))
 
