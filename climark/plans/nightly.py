@@ -8,6 +8,7 @@ are never modified; the written tables cut the lineage for later readers.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from climark.schema import ANNUAL, CLEAN, REPORT, TYPED
 # filters and station/date lookups skip most row groups.
 CLUSTER_COLUMNS = ["annee", "num_poste", "date"]
 
+# Dashboard chart jobs submitted at the same time.
+CHART_JOBS = 4
+
 
 def write_clustered(df: DataFrame, table: storage.VersionedTable) -> str:
     """Write observation rows partitioned by department and clustered for lookups.
@@ -146,9 +150,15 @@ def publish_dashboard(
     its scan; every chart is a small aggregate written as its own version.
     """
     rows = climate.lowland(clean, years)
-    index = []
-    for chart, df in dashboard_charts(rows, lookup, boundaries).items():
+
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        chart, df = item
         table = storage.VersionedTable(spark, f"{root.rstrip('/')}/{chart}")
         path = table.write(df.coalesce(1))
-        index.append((chart, path, spark.read.parquet(path).count()))
+        return chart, path, spark.read.parquet(path).count()
+
+    # Chart jobs are independent and each is small after its scan: submitting
+    # a few at once keeps the cluster busy between one job's stages.
+    with ThreadPoolExecutor(max_workers=CHART_JOBS) as pool:
+        index = list(pool.map(publish, dashboard_charts(rows, lookup, boundaries).items()))
     return spark.createDataFrame(index, "chart string, path string, rows long")
