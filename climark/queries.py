@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climark.operators import annual, approx, cleaning, climate, geo, quality, stations
+from climark.operators import annual, approx, cleaning, climate, episodes, geo, quality, stations
 from climark.plans import load, nightly
 from climark.session import new_run_dir
 from climark.sources import boundaries, daily_lines
@@ -377,6 +377,11 @@ def approx_stations_per_year(spark: SparkSession, folder: str, years: Iterable[i
     return approx.approx_stations_per_year(_lowland(spark, folder, years))
 
 
+def heatwave_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of at least three consecutive days at 30 °C or more, per station."""
+    return episodes.heatwave_episodes(clean_rows(spark, folder))
+
+
 def _stream_summary(
     spark: SparkSession, folder: str, job: str, summarise, keys: list[str]
 ) -> DataFrame:

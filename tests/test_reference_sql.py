@@ -5,7 +5,7 @@ import os
 import pytest
 
 from climark import queries as q
-from climark.operators import annual, cleaning, climate, geo, quality, stations
+from climark.operators import annual, cleaning, climate, episodes, geo, quality, stations
 from climark.plans import load
 from tests.duck import duck, same_rows
 
@@ -53,6 +53,7 @@ CASES = {
     "cleaning_audit": (q.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
     "reorganize_station_days": (q.reorganize_station_days, cleaning.REORGANIZE_STATION_DAYS_SQL),
     "departments_to_load": (q.departments_to_load, load.DEPARTMENTS_TO_LOAD_SQL),
+    "heatwave_episodes": (q.heatwave_episodes, episodes.HEATWAVE_EPISODES_SQL),
 }
 
 
