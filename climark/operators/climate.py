@@ -327,3 +327,47 @@ SELECT CAST(mois AS INTEGER) AS mois, {sql_rounded_mean('total', 1)} AS precip_m
 DEPARTMENT_YEAR_TEMPERATURE_SQL = f"""{_LOW}
 SELECT departement, annee, CAST(count(*) AS BIGINT) AS n_days, {sql_rounded_mean('temp_moyenne', 2)} AS temp_moy
 FROM low WHERE temp_moyenne IS NOT NULL GROUP BY departement, annee"""
+
+
+# Reference period of the monthly normals (inclusive years).
+NORMAL_YEARS = (1991, 2020)
+
+
+def station_monthly_anomaly(rows: DataFrame, base: tuple[int, int] = NORMAL_YEARS) -> DataFrame:
+    """Each station's monthly mean temperature against its own normal for that month.
+
+    The normal is the station's mean daily temperature in that calendar
+    month over the years of ``base``.  One pass forms exact monthly sums per
+    station, year and month; the normals are re-aggregated from those
+    partials, so the daily rows are read once.  ``anomaly`` is the monthly
+    mean minus the normal, both rounded to 2 decimals.  Months of stations
+    without any reading in the base period have no normal and no row.
+    """
+    lo, hi = base
+    t = rows.where(F.col("num_poste").isNotNull() & F.col("temp_moyenne").isNotNull())
+    monthly = t.groupBy("num_poste", "annee", "mois").agg(
+        exact_sum(F.col("temp_moyenne")).alias("_s"), F.count("temp_moyenne").alias("_n")
+    )
+    normals = (
+        monthly.where(F.col("annee").between(lo, hi))
+        .groupBy("num_poste", "mois")
+        .agg(F.sum("_s").alias("_ns"), F.sum("_n").alias("_nn"))
+        .select("num_poste", "mois", rounded_mean(F.col("_ns"), F.col("_nn"), 2).alias("normal"))
+    )
+    out = monthly.select(
+        "num_poste", "annee", "mois", rounded_mean(F.col("_s"), F.col("_n"), 2).alias("temp_moy")
+    ).join(normals, ["num_poste", "mois"])
+    return out.select(
+        "num_poste", "annee", "mois", "temp_moy", "normal",
+        F.round(F.col("temp_moy") - F.col("normal"), 2).alias("anomaly"),
+    )
+
+
+STATION_MONTHLY_ANOMALY_SQL = f"""WITH {CLEAN_ROWS_CTE},
+t AS (SELECT * FROM clean WHERE num_poste IS NOT NULL AND temp_moyenne IS NOT NULL),
+m AS (SELECT num_poste, annee, mois, {sql_rounded_mean('temp_moyenne', 2)} AS temp_moy
+      FROM t GROUP BY num_poste, annee, mois),
+n AS (SELECT num_poste, mois, {sql_rounded_mean('temp_moyenne', 2)} AS normal
+      FROM t WHERE annee BETWEEN {NORMAL_YEARS[0]} AND {NORMAL_YEARS[1]} GROUP BY num_poste, mois)
+SELECT m.num_poste, m.annee, m.mois, m.temp_moy, n.normal, round(m.temp_moy - n.normal, 2) AS anomaly
+FROM m JOIN n ON m.num_poste = n.num_poste AND m.mois = n.mois"""

@@ -377,6 +377,11 @@ def approx_stations_per_year(spark: SparkSession, folder: str, years: Iterable[i
     return approx.approx_stations_per_year(_lowland(spark, folder, years))
 
 
+def station_monthly_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's monthly mean temperature against its own 1991-2020 normal."""
+    return climate.station_monthly_anomaly(clean_rows(spark, folder))
+
+
 def heatwave_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of at least three consecutive days at 30 °C or more, per station."""
     return episodes.heatwave_episodes(clean_rows(spark, folder))

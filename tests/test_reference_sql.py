@@ -54,6 +54,7 @@ CASES = {
     "reorganize_station_days": (q.reorganize_station_days, cleaning.REORGANIZE_STATION_DAYS_SQL),
     "departments_to_load": (q.departments_to_load, load.DEPARTMENTS_TO_LOAD_SQL),
     "heatwave_episodes": (q.heatwave_episodes, episodes.HEATWAVE_EPISODES_SQL),
+    "station_monthly_anomaly": (q.station_monthly_anomaly, climate.STATION_MONTHLY_ANOMALY_SQL),
 }
 
 
