@@ -15,12 +15,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
+from climark.llm.columns import chunks
 from climark.llm.cuckoo import CuckooFilter
 from climark.plans.storage import VersionedTable, list_dirs
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Filters up to this size go to every task; with larger ones, all lines are joined with the counts.
 FILTER_BYTES = 64 << 20
 
@@ -35,10 +36,24 @@ def keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
     Columns: doc_id, line_no and a 128-bit key (a, b) of the trimmed line with A-Z lower-cased.
     """
-    lines = docs.select("doc_id", F.posexplode(lines_of("text")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.translate(F.btrim("line", F.lit(WHITE_SPACE)), UPPER, LOWER))
-    lines = lines.where(F.char_length("line") >= min_chars)
-    return lines.select("doc_id", "line_no", F.xxhash64("line").alias("a"), F.xxhash64(F.lit("second"), "line").alias("b"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            counts, numbers, keys = [], [], []
+            for text in part.column("text").to_pylist():
+                before = len(numbers)
+                for number, line in enumerate((text or "").split("\n")):
+                    line = line.strip(WHITE_SPACE)
+                    if len(line) >= min_chars:
+                        numbers.append(number)
+                        keys.append(xxh3_128_digest(line.encode().lower()))  # of bytes, only A-Z have a lower case
+                counts.append(len(numbers) - before)
+            ids = part.column("doc_id").take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+            halves = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2)
+            columns = [ids, pa.array(numbers, pa.int32()), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "a", "b"])
+
+    return docs.select("doc_id", "text").mapInArrow(split, "doc_id bigint, line_no int, a bigint, b bigint")
 
 
 class LineIndex:
