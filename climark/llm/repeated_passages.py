@@ -24,6 +24,10 @@ BLOCK_BITS = 21
 CELLS_PER_WINDOW = 2
 LARGEST_ROW_BITS = 28
 BYTES_PER_WORD = 7
+# Windows that a task gathers before it sends their cells on.
+SKETCHED_WINDOWS = 1_500_000
+# Text bytes hashed at once: two tasks share an executor with their sketches.
+HASHED_BYTES = 2 << 20
 TO_SPACE = dict.fromkeys(range(9, 14), " ")
 
 
@@ -31,30 +35,45 @@ def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (mix(hashes + np.uint64(row)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """Ascending numbers as compressed distances, equal bytes of all of them side by side."""
+    planes = np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd", asbytes=True), np.uint8).reshape(4, count)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4")[:, 0], dtype=np.int64)
+
+
 def row_bits(text_bytes: int) -> int:
     """Size of a sketch row, as a power of two, for a collection of so many bytes."""
     windows = CELLS_PER_WINDOW * text_bytes // BYTES_PER_WORD
     return min(max(windows.bit_length(), BLOCK_BITS), LARGEST_ROW_BITS)
 
 
-def repeated_cells(docs: DataFrame, size: int, bits: int) -> dict[tuple[int, int], bytes]:
-    """Bitmaps of the sketch cells that count two windows or more, by row and block.
+def repeated_cells(docs: DataFrame, size: int, bits: int) -> np.ndarray:
+    """Bitmaps of the sketch cells that count two windows or more: two rows of 2**bits bits."""
 
-    Their total size is fixed by ``bits``: two rows of 2**bits bits.
-    """
+    def packed(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for row in range(ROWS):
+            cells, counts = np.unique(_cells(hashes, row, bits), return_counts=True)
+            blocks, firsts = np.unique(cells >> BLOCK_BITS, return_index=True)
+            places = (cells & ((1 << BLOCK_BITS) - 1)) << 1 | (counts > 1)
+            parts = [_pack(p) for p in np.split(places, firsts[1:])]
+            columns = [np.full(len(blocks), row, np.int32), blocks.astype(np.int32), np.diff(np.append(firsts, len(cells)))]
+            if len(cells):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(parts, pa.binary())], names=["row", "block", "cells", "packed"])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
-            hashes = window_hashes(*word_hashes(part.column("text")), size)[0]
-            for row in range(ROWS):
-                cells, counts = np.unique(_cells(hashes, row, bits), return_counts=True)
-                blocks, firsts = np.unique(cells >> BLOCK_BITS, return_index=True)
-                places = (cells & ((1 << BLOCK_BITS) - 1)) << 1 | (counts > 1)
-                packed = [pa.compress(np.diff(p, prepend=0).astype("<u4").tobytes(), "zstd", asbytes=True) for p in np.split(places, firsts[1:])]
-                sizes = np.diff(np.append(firsts, len(cells)))
-                if len(cells):
-                    columns = [pa.array(np.full(len(blocks), row, np.int32)), pa.array(blocks.astype(np.int32)), pa.array(sizes), pa.array(packed, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["row", "block", "cells", "packed"])
+        waiting: list[np.ndarray] = []
+        for part in chunks(batches, limit=HASHED_BYTES):
+            waiting.append(window_hashes(*word_hashes(part.column("text")), size)[0])
+            if sum(map(len, waiting)) > SKETCHED_WINDOWS:  # the denser the cells, the smaller they pack
+                yield from packed(np.concatenate(waiting))
+                waiting = []
+        if waiting:
+            yield from packed(np.concatenate(waiting))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def bitmap(key: tuple[int, int], twice: np.ndarray) -> pa.RecordBatch:
@@ -68,7 +87,7 @@ def repeated_cells(docs: DataFrame, size: int, bits: int) -> dict[tuple[int, int
                     if current:
                         yield bitmap(current, twice)
                     current, once, twice = (row, block), np.zeros(1 << BLOCK_BITS, bool), np.zeros(1 << BLOCK_BITS, bool)
-                places = np.cumsum(np.frombuffer(pa.decompress(packed, 4 * cells, "zstd", asbytes=True), "<u4"), dtype=np.int64)
+                places = _unpack(packed, cells)
                 cell = places >> 1
                 twice[cell] |= once[cell] | (places & 1).astype(bool)
                 once[cell] = True
@@ -77,7 +96,10 @@ def repeated_cells(docs: DataFrame, size: int, bits: int) -> dict[tuple[int, int
 
     parts = docs.select("text").mapInArrow(sketch, "row int, block int, cells bigint, packed binary")
     merged = parts.repartition("row", "block").sortWithinPartitions("row", "block").mapInArrow(merge, "row int, block int, bitmap binary")
-    return {(r.row, r.block): bytes(r.bitmap) for r in merged.toLocalIterator()}
+    rows = np.zeros((ROWS, 1 << (bits - 3)), np.uint8)
+    for part in merged.toLocalIterator():
+        rows[part.row, part.block << (BLOCK_BITS - 3) : (part.block + 1) << (BLOCK_BITS - 3)] = np.frombuffer(part.bitmap, np.uint8)
+    return rows
 
 
 def later_windows(docs: DataFrame, size: int) -> DataFrame:
@@ -91,14 +113,11 @@ def later_windows(docs: DataFrame, size: int) -> DataFrame:
     sketch = spark.sparkContext.broadcast(repeated_cells(docs, size, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [np.zeros(1 << max(bits - 3, 0), np.uint8) for _ in range(ROWS)]
-        for (row, block), bitmap in sketch.value.items():
-            rows[row][block << (BLOCK_BITS - 3) : (block + 1) << (BLOCK_BITS - 3)] = np.frombuffer(bitmap, np.uint8)
-        for part in chunks(batches):
+        for part in chunks(batches, limit=HASHED_BYTES):
             words, starts = word_hashes(part.column("text"))
             hashes, first = window_hashes(words, starts, size)
             kept = np.arange(len(hashes))
-            for row, bitmap in enumerate(rows):
+            for row, bitmap in enumerate(sketch.value):
                 cells = _cells(hashes[kept], row, bits)
                 kept = kept[(bitmap[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)]
             hashes, first = hashes[kept], first[kept]
@@ -116,21 +135,25 @@ def later_windows(docs: DataFrame, size: int) -> DataFrame:
             heads = known[np.concatenate(([0], breaks))] if len(known) else known
             runs = np.diff(np.concatenate(([0], breaks, [len(known)]))) if len(known) else known
             open_ = np.flatnonzero(~again)
-            rows_of = np.concatenate((open_, heads))
+            # Three numbers a row, as few bytes as a shuffle can do with: the hash, the document, and a
+            # second hash over the word number; runs known already have their length and a negative number.
+            check = (mix(hashes[open_] ^ words[starts[text[open_]] + first[open_]]) >> np.uint64(49)).astype(np.int64)
+            spread = (hashes[heads] >> np.uint64(32) << np.uint64(32)).view(np.int64)
             columns = [
-                hashes[rows_of].view(np.int64),
-                (mix(hashes[rows_of] ^ words[starts[text[rows_of]] + first[rows_of]]) >> np.uint64(33)).astype(np.int32),
-                docs_of[rows_of],
-                first[rows_of].astype(np.int32),
-                np.concatenate((np.zeros(len(open_)), runs)).astype(np.int32),
+                np.concatenate((hashes[open_].view(np.int64), spread | runs)),
+                np.concatenate((docs_of[open_], docs_of[heads])),
+                np.concatenate((check << 32 | first[open_], -1 - first[heads])),
             ]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["hash", "check", "doc_id", "first", "run"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["hash", "doc_id", "place"])
 
-    schema = "hash bigint, check int, doc_id bigint, first int, run int"
-    found = docs.select("doc_id", "text").mapInArrow(candidates, schema)
-    in_order = Window.partitionBy("hash", "check").orderBy("doc_id", "first")
-    numbered = found.withColumn("number", F.dense_rank().over(in_order))
-    return numbered.where("run > 0 OR number > 1").select("doc_id", "first", F.greatest("run", F.lit(1)).alias("run"))
+    found = docs.select("doc_id", "text").mapInArrow(candidates, "hash bigint, doc_id bigint, place bigint")
+    low = lambda column: F.col(column).bitwiseAND(0xFFFFFFFF).cast("int")
+    known = F.col("place") < 0
+    split = found.repartition("hash").select(
+        "hash", "doc_id", known.alias("known"), F.shiftright("place", 32).alias("check"), F.when(known, -1 - F.col("place")).otherwise(low("place")).cast("int").alias("first")
+    )
+    numbered = split.withColumn("number", F.dense_rank().over(Window.partitionBy("hash", "known", "check").orderBy("doc_id", "first")))
+    return numbered.where("known OR number > 1").select("doc_id", "first", F.when(F.col("known"), low("hash")).otherwise(1).alias("run"))
 
 
 def drop_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
@@ -143,7 +166,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     """
     no_id = F.lit(-(1 << 63))
     docs = docs.select(F.coalesce("doc_id", no_id).alias("doc_id"), "text")
-    later = later_windows(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("first", "run")).alias("runs"))
+    later = later_windows(docs, size).groupBy("doc_id").agg(F.collect_list(F.col("first") * (1 << 32) + F.col("run")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +177,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
                 words = [w for w in words if w]
                 counts.append(len(words))
                 if runs[i].is_valid:
-                    first, run = (x.to_numpy() for x in runs[i].values.flatten())
+                    first, run = np.divmod(runs[i].values.to_numpy(), 1 << 32)
                     ends = np.minimum(np.stack((first, first + run + size - 1)), len(words))
                     change = np.subtract(*(np.bincount(x, minlength=len(words) + 1) for x in ends))
                     words = [words[k] for k in np.flatnonzero(np.cumsum(change)[: len(words)] == 0).tolist()]
