@@ -14,13 +14,14 @@ import os
 import re
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
 import tiktoken
 
 # Pieces kept with their ids in each Python worker.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 CUT = re.compile(r" (?=\S)")
 UNEVEN_CUT = re.compile(r" (?:\s|$)")
 # Separators and letters whose class or lower case depends on the library.
@@ -52,6 +53,7 @@ class CachedTokenizer:
         self.word_end = settings["model"]["end_of_word_suffix"] or ""
         self._read_merges(settings["model"]["vocab"], settings["model"]["merges"])
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # pieces of the time before; those met again move over
 
     def _read_merges(self, vocab: dict[str, int], merges: list) -> None:
         """Ranks for ``tiktoken``; a space marks the end of a word where the vocabulary has such a mark."""
@@ -65,38 +67,53 @@ class CachedTokenizer:
             plain = token.removesuffix(self.word_end) if ended else token
             if ranks.setdefault(bytes(map(letters.__getitem__, plain)) + b" " * ended, len(ids)) == len(ids):
                 ids.append(vocab[token])
+        ids += self.tokenizer.get_added_tokens_decoder()  # after all ranks: no merge gives them
         self.ids = np.array(ids, "<u4")
+        self.ranks_of = {token: rank for rank, token in enumerate(ids)}
         self.merger = tiktoken.Encoding("merges", pat_str=r"[^ ]+ " if self.word_end else SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def _new(self, piece: str) -> bytes:
+    def _merge(self, piece: str) -> list[int]:
+        """Ranks of a new piece's tokens."""
+        if self.word_end and piece.isascii() and piece.isalpha():
+            return self.merger.encode_ordinary(piece.lower() + " ")
         text = piece[1:] if piece[:1] == " " else " " + piece
         if UNSURE.search(text) or self.specials.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return [self.ranks_of[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids]
         if self.word_end:
             text = "".join([f"{x} " for x in SPLIT_WORD_ENDS.findall(unicodedata.normalize("NFC", text).lower())])
-        return self.ids[self.merger.encode_ordinary(text)].tobytes() if text else b""
+        return self.merger.encode_ordinary(text)
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new pieces and keep them."""
+        merged = list(map(self._merge, new))
+        ids = self.ids[np.fromiter(chain.from_iterable(merged), np.int64)].tobytes()
+        end = 0
+        for piece, ranks in zip(new, merged):
+            start, end = end, end + 4 * len(ranks)
+            self.pieces[piece] = ids[start:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian unsigned 32-bit integers."""
-        known = self.pieces
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        encoded = []
-        for text in texts:
-            pieces = CUT.split(text) if UNEVEN_CUT.search(text) else text.split(" ")
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces, self.older = {}, self.pieces
+        known, older = self.pieces, self.older
+        cut = [CUT.split(text) if UNEVEN_CUT.search(text) else text.split(" ") for text in texts]
+        found, new = [], set()
+        for pieces in cut:
             pieces[0] = " " + pieces[0]  # marks the only piece that has no space in front
-            found = list(map(known.get, pieces))
-            if None in found:
-                for i, ids in enumerate(found):
-                    if ids is None:
-                        piece = pieces[i]
-                        if (ids := known.get(piece)) is None:
-                            ids = self._new(piece)
-                            if len(piece) < 64:
-                                known[piece] = ids
-                        found[i] = ids
-            encoded.append(b"".join(found))
-        return encoded
+            ids = list(map(known.get, pieces))
+            if None in ids:
+                for i, x in enumerate(ids):
+                    if x is None:
+                        if (x := older.get(pieces[i])) is None:
+                            new.add(pieces[i])
+                        else:
+                            known[pieces[i]] = ids[i] = x
+            found.append(ids)
+        if new:
+            self._learn(list(new))
+            found = [list(map(known.get, pieces)) if None in ids else ids for pieces, ids in zip(cut, found)]
+        return list(map(b"".join, found))
 
 
 @lru_cache(2)

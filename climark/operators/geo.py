@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from climark.functions.rounding import exact_sum, rounded_mean, sql_rounded_mean
 from climark.operators.climate import _LOW
 from climark.operators.cleaning import CLEAN_ROWS_CTE
-from climark.operators.joins import broadcast_if_small
 
 DEPARTMENT_LAYER = "departements"
 REGION_LAYER = "regions"
@@ -26,7 +25,7 @@ def attach_region(df: DataFrame, lookup: DataFrame) -> DataFrame:
     not shuffled and none is dropped or repeated (the lookup has one row
     per department).
     """
-    dim = broadcast_if_small(lookup.select("departement", "region_code", "region_name"))
+    dim = lookup.select("departement", "region_code", "region_name")
     return df.join(dim, "departement", "left").select(*df.columns, "region_code", "region_name")
 
 
@@ -46,7 +45,7 @@ def department_mean_temperature(rows: DataFrame) -> DataFrame:
 
 
 def _region_sums(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    dim = broadcast_if_small(lookup.select("departement", "region_code", "region_name"))
+    dim = lookup.select("departement", "region_code", "region_name")
     return (
         _department_sums(rows, keys)
         .join(dim, "departement")
@@ -73,7 +72,7 @@ def region_year_temperature(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def attach_boundaries(df: DataFrame, boundaries: DataFrame, layer: str) -> DataFrame:
     """Add the ``geometry`` of the same-coded feature of one layer; NULL if none."""
-    shapes = broadcast_if_small(
+    shapes = (
         boundaries.where(F.col("layer") == layer).select("code", "geometry")
     )
     return df.join(shapes, "code", "left")

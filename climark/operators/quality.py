@@ -87,7 +87,7 @@ def retention(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _fmt_pct(c: Column) -> Column:
-    return F.format_string("%.1f", c)
+    return F.when(c.isNotNull(), F.format_string("%.1f", c))
 
 
 def _entries(section: str, order: int, metrics: list[tuple[str, Column]]) -> Column:

@@ -20,6 +20,7 @@ against the grown table and adds nothing for departments now stored.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import Column
@@ -29,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climark.operators.annual import annual_summary
-from climark.operators.joins import broadcast_if_small
 from climark.plans import storage
 from climark.schema import ANNUAL, TYPED, TYPED_COLUMNS
 from climark.config import DATE_HEADER
@@ -45,10 +45,10 @@ PLAN_COLUMNS = [
 
 
 def file_key(name: Column | str):
-    """Directory-safe key of a delivered file name."""
+    """Directory-safe key of a delivered file name; different names have different keys."""
     if isinstance(name, str):
-        return re.sub(r"[^A-Za-z0-9._-]", "_", name)
-    return F.regexp_replace(name, r"[^A-Za-z0-9._-]", "_")
+        return re.sub(r"[^A-Za-z0-9._-]", "_", name) + "-" + hashlib.sha256(name.encode()).hexdigest()[:32]
+    return F.concat(F.regexp_replace(name, r"[^A-Za-z0-9._-]", "_"), F.lit("-"), F.substring(F.sha2(name, 256), 1, 32))
 
 
 class TypedStore:
@@ -96,8 +96,15 @@ class TypedStore:
         return out
 
     def publish(self, staged: str, key: str) -> bool:
-        """Publish one staged file: a single rename, refused if already published."""
-        return storage.rename(self.spark, f"{staged}/file_key={key}", f"{self.deliveries}/delivery={key}")
+        """Publish one staged file: a single rename, refused if already published.
+
+        A file without rows has nothing staged and is published as an empty delivery.
+        """
+        source, target = f"{staged}/file_key={key}", f"{self.deliveries}/delivery={key}"
+        if storage.is_complete(self.spark, staged) and not storage.exists(self.spark, source):
+            storage.mkdirs(self.spark, target)
+            return True
+        return storage.rename(self.spark, source, target)
 
 
 def departments_to_load(files: DataFrame, typed: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def numbered_rows(bound: DataFrame, plan: DataFrame) -> DataFrame:
     plus its rank within its block; block counts are a small table, and
     each rank window covers at most one block.
     """
-    loaded = broadcast_if_small(
+    loaded = (
         plan.where(F.col("status") == "loaded").select("file_name", "id_start")
     )
     rows = (
@@ -257,7 +264,7 @@ class LoadJob:
             todo = todo[:max_files]
         if todo:
             staged = storage.staging_dir(self.store.root)
-            wanted = broadcast_if_small(
+            wanted = (
                 plan.where(F.col("file_name").isin([r.file_name for r in todo])).select("file_name", "status", "id_start")
             )
             (numbered_rows(self.parsed(p), wanted)

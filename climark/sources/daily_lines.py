@@ -25,7 +25,6 @@ from climark.config import (
 from climark.functions.dates import parse_date
 from climark.functions.numbers import parse_number
 from climark.functions.text import null_if_missing
-from climark.operators.joins import broadcast_if_small
 
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -47,7 +46,7 @@ def received_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     A file re-delivered whole repeats each ``(file_name, line_no)``; the
     de-duplication is a partial aggregate, combined on the map side.
     """
-    rec = broadcast_if_small(received_files(files).select("file_name", "departement"))
+    rec = received_files(files).select("file_name", "departement")
     return lines.join(rec, "file_name").dropDuplicates(["file_name", "line_no"])
 
 
@@ -83,7 +82,7 @@ def bind_fields(received: DataFrame, headers: DataFrame, width: int) -> DataFram
     trailing fields on a line are dropped by the CSV parser.
     """
     schema = ", ".join(f"f{i} STRING" for i in range(max(width, 1)))
-    data = received.where(F.col("line_no") > 1).join(broadcast_if_small(headers), "file_name", "left")
+    data = received.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     parsed = data.withColumn("_s", F.from_csv(F.col("line"), schema, CSV_OPTIONS))
     fields = F.array(*[F.col(f"_s.f{i}") for i in range(max(width, 1))])
     return parsed.select(

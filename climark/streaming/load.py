@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from climark.operators.joins import broadcast_if_small
 from climark.plans import storage
 from climark.plans.load import TypedStore, departments_to_load, file_facts, file_key, file_status, numbered_rows
 from climark.schema import TABLE_SCHEMAS, TYPED
@@ -108,7 +107,7 @@ class StreamLoad:
         logged = received_files(self.files).where(F.col("file_name").isin(names))
         bound = bound_lines(lines, self.files)
         judged = (
-            logged.join(broadcast_if_small(self.pending), "departement", "left")
+            logged.join(self.pending, "departement", "left")
             .join(file_facts(bound, file_headers(lines, self.files)), "file_name", "inner")
             .withColumn("status", file_status())
             .where("status = 'loaded'")
