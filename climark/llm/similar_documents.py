@@ -28,7 +28,7 @@ from climark.session import new_run_dir
 # Width of a band of set sizes that share one cut of the universe.
 BAND = 1.3
 # Cost of comparing two sets, in index keys, and the share of n-grams that unrelated documents share.
-COMPARISON_COST, SHARED = 100.0, 0.3
+COMPARISON_COST, SHARED = 100.0, 0.1
 # Documents of a bucket that all others are compared with in one round, at most.
 MOST_CENTERS = 16
 FREQUENCY_BITS, FREQUENCY_BLOCKS = 20, 64
