@@ -29,24 +29,22 @@ def _count(text: Column, characters: str) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that the text has twice or more."""
 
-    def covered(windows: Column) -> Column:
-        def repeated(s: Column) -> Column:
-            same = lambda i, j: F.get(s, i)["hash"] == F.get(s, j)["hash"]
-            twice = F.filter(
-                F.sequence(F.lit(0), F.size(s) - 1),
-                lambda i: F.coalesce(same(i, i - 1), F.lit(False)) | F.coalesce(same(i, i + 1), F.lit(False)),
-            )
-            places = F.transform(twice, lambda i: F.transform(F.array(*map(F.lit, range(3))), lambda k: F.get(s, i)["at"] + k))
-            return F.size(F.array_distinct(F.flatten(places)))
-
-        distinct = F.size(F.array_distinct(F.transform(windows, lambda x: x["hash"])))
-        return F.when(distinct == F.size(windows), 0).otherwise(_bound(F.array_sort(windows), repeated))
-
-    def windows(w: Column) -> Column:
-        window = lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.alias("at"))
-        return F.when(F.size(w) < 4, 0).otherwise(_bound(F.transform(F.sequence(F.lit(0), F.size(w) - 3), window), covered))
-
-    return _bound(words, windows).cast("bigint")
+    def repeated(s: Column) -> Column:
+        same = lambda x, i: F.coalesce(x["hash"] == F.get(s, i)["hash"], F.lit(False))
+        twice = F.filter(s, lambda x, i: same(x, i - 1) | same(x, i + 1))
+        places = F.transform(twice, lambda x: F.array(*(x["at"] + k for k in range(3))))
+        return F.size(F.array_distinct(F.flatten(places)))
+
+    def covered(hashes: Column) -> Column:
+        windows = F.arrays_zip(hashes.alias("hash"), F.sequence(F.lit(0), F.size(hashes) - 1).alias("at"))
+        windows = windows.cast("array<struct<hash: bigint, at: int>>")
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_bound(F.sort_array(windows), repeated))
+
+    def hashed(w: Column) -> Column:
+        hashes = F.transform(F.slice(w, F.lit(1), F.size(w) - 2), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+        return F.when(F.size(w) < 4, 0).otherwise(_bound(hashes, covered))
+
+    return _bound(words, hashed).cast("bigint")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
