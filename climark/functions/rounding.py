@@ -17,11 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale at which stored doubles enter exact sums: enough for every measure,
-# which the network records to at most a few decimals.
-VALUE_SCALE = 6
-VALUE_TYPE = f"decimal(24,{VALUE_SCALE})"
+# Scale at which stored doubles enter exact sums: all digits a double of 0.1 or
+# more prints.  Seven digits before the point leave room for 10^10 values.
+VALUE_SCALE = 18
+VALUE_TYPE = f"decimal(25,{VALUE_SCALE})"
+LARGEST_EXACT = 1e7
 _UNIT = 10**VALUE_SCALE
+# Scale of the reference SQL, whose integers would overflow at the scale above.
+_SQL_SCALE = 6
+_SQL_UNIT = 10**_SQL_SCALE
 
 
 def exact_sum(c: Column) -> Column:
@@ -50,8 +54,29 @@ def rounded_mean(total: Column, count: Column, digits: int) -> Column:
     return F.when(count > 0, F.signum(k) * q / (10**digits))
 
 
+def _all_exact(c: Column, exact: Column, rough: Column, digits: int) -> Column:
+    """``exact``, or ``rough`` rounded as a double when some value is too large for exact sums."""
+    return F.when(F.max(F.abs(c) >= LARGEST_EXACT), F.round(rough, digits)).otherwise(exact)
+
+
+def any_rounded_mean(c: Column, digits: int) -> Column:
+    """Aggregate: rounded mean of ``c``, for values not yet checked for range.
+
+    Exact unless the group holds a value of 10^7 or more, infinity included; then the
+    mean of the doubles is rounded.
+    """
+    total = exact_sum(F.when(F.abs(c) < LARGEST_EXACT, c))
+    return _all_exact(c, rounded_mean(total, F.count(c), digits), F.avg(c), digits)
+
+
+def any_rounded_sum(c: Column, digits: int) -> Column:
+    """Aggregate: rounded sum of ``c``, under the same rule as :func:`any_rounded_mean`."""
+    total = exact_sum(F.when(F.abs(c) < LARGEST_EXACT, c))
+    return _all_exact(c, rounded_sum(total, digits), F.sum(c), digits)
+
+
 def _sql_unscaled_sum(x: str) -> str:
-    return f"CAST(sum(CAST({x} AS DECIMAL(18,{VALUE_SCALE}))) * {_UNIT} AS HUGEINT)"
+    return f"CAST(sum(CAST({x} AS DECIMAL(18,{_SQL_SCALE}))) * {_SQL_UNIT} AS HUGEINT)"
 
 
 def sql_rounded_mean(x: str, digits: int) -> str:
@@ -59,13 +84,13 @@ def sql_rounded_mean(x: str, digits: int) -> str:
     k = _sql_unscaled_sum(x)
     return (
         f"(CASE WHEN count({x}) > 0 THEN CAST(sign({k}) * ((abs({k}) * {2 * 10**digits}"
-        f" + count({x}) * {_UNIT}) // (count({x}) * {2 * _UNIT})) AS DOUBLE) / {10**digits} END)"
+        f" + count({x}) * {_SQL_UNIT}) // (count({x}) * {2 * _SQL_UNIT})) AS DOUBLE) / {10**digits} END)"
     )
 
 
 def sql_rounded_sum(x: str, digits: int) -> str:
     """DuckDB SQL for the exactly rounded sum of ``x`` (an aggregate)."""
-    return f"CAST(round(sum(CAST({x} AS DECIMAL(18,{VALUE_SCALE}))), {digits}) AS DOUBLE)"
+    return f"CAST(round(sum(CAST({x} AS DECIMAL(18,{_SQL_SCALE}))), {digits}) AS DOUBLE)"
 
 
 def sql_rounded_ratio(num: str, den: str, digits: int) -> str:

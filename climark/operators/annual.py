@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climark.functions.rounding import (
-    exact_sum,
-    rounded_mean,
-    rounded_sum,
+    any_rounded_mean,
+    any_rounded_sum,
     sql_rounded_mean,
     sql_rounded_sum,
 )
@@ -32,22 +31,15 @@ def annual_summary(df: DataFrame) -> DataFrame:
     ``jours_gel`` counts days with ``temp_min < 0``.  Works on typed or
     cleaned rows alike.
     """
-    aggs = [F.avg("altitude").alias("altitude")]
-    for out, src in _MEANS.items():
-        aggs += [exact_sum(F.col(src)).alias(f"_s_{out}"), F.count(src).alias(f"_n_{out}")]
-    aggs += [
-        exact_sum(F.col("precipitation")).alias("_s_rr"),
-        F.count_if(F.col("temp_min") < 0).alias("jours_gel"),
-    ]
-    g = df.where(F.col("temp_moyenne").isNotNull()).groupBy(*ANNUAL_KEYS).agg(*aggs)
-    return g.select(
+    return df.where(F.col("temp_moyenne").isNotNull()).groupBy(*ANNUAL_KEYS).agg(
+        F.avg("altitude").alias("altitude"),
+        *[any_rounded_mean(F.col(source), 2).alias(out) for out, source in _MEANS.items()],
+        any_rounded_sum(F.col("precipitation"), 1).alias("precipitations_totales"),
+        F.count_if(F.col("temp_min") < 0).cast("long").alias("jours_gel"),
+    ).select(
         "num_poste", "nom_station", "lat", "lon", "altitude", "annee",
-        *[rounded_mean(F.col(f"_s_{o}"), F.col(f"_n_{o}"), 2).alias(o)
-          for o in ("temp_moy_annuelle", "temp_max_annuelle", "temp_min_annuelle")],
-        rounded_sum(F.col("_s_rr"), 1).alias("precipitations_totales"),
-        rounded_mean(F.col("_s_vent_moyen_annuel"), F.col("_n_vent_moyen_annuel"), 2)
-        .alias("vent_moyen_annuel"),
-        F.col("jours_gel").cast("long").alias("jours_gel"),
+        "temp_moy_annuelle", "temp_max_annuelle", "temp_min_annuelle",
+        "precipitations_totales", "vent_moyen_annuel", "jours_gel",
     )
 
 

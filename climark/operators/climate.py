@@ -13,6 +13,7 @@ row per group and task.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +45,16 @@ def lowland(
 ) -> DataFrame:
     """Dashboard input: lowland rows, optionally for some years only.
 
-    Both predicates reach the Parquet scan of a stored clean table.
+    Both predicates reach the Parquet scan of a stored clean table.  The span of the
+    years is also a condition on ``date``, a key of the de-duplication, so it reaches
+    the scan when the rows are cleaned on the way.
     """
     rows = clean.where(F.col("altitude") < max_altitude)
     if years is not None:
-        rows = rows.where(F.col("annee").isin([int(y) for y in years]))
+        years = sorted(int(y) for y in years)
+        rows = rows.where(F.col("annee").isin(years))
+        if years:
+            rows = rows.where(F.col("date").between(date(years[0], 1, 1), date(years[-1], 12, 31)))
     return rows
 
 

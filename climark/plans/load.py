@@ -22,11 +22,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-
-from pyspark.sql import Column
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climark.operators.annual import annual_summary
@@ -164,20 +163,30 @@ def file_status() -> Column:
     )
 
 
-def plan_load(lines: DataFrame, files: DataFrame, typed: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def files_to_parse(files: DataFrame, pending: DataFrame) -> DataFrame:
+    """Delivered files of departments that still need loading (see :func:`departments_to_load`)."""
+    return files.join(pending.where("pending"), "departement", "left_semi")
+
+
+def plan_load(
+    lines: DataFrame, files: DataFrame, typed: DataFrame,
+    pending: DataFrame | None = None, bound: DataFrame | None = None,
+) -> DataFrame:
     """Fate, row count and first id of every delivered file, in load order.
 
     The pending flags come from a pass over the stored ids; that join is
     left to the planner, whose runtime statistics broadcast it once its
     size is known, rather than running the pass twice to count it first.
-    ``bound`` is the typed data lines when already parsed and stored.
+    ``pending`` and ``bound``, the typed data lines of pending departments, are passed
+    when already stored.
     """
-    bound = bound_lines(lines, files) if bound is None else bound
+    pending = departments_to_load(files, typed) if pending is None else pending
+    unread = files_to_parse(files, pending)
+    bound = bound_lines(lines, unread) if bound is None else bound
     logged = files.dropDuplicates(["file_name"])
-    pending = departments_to_load(files, typed)
     facts = (
         logged.join(pending, "departement", "left")
-        .join(file_facts(bound, file_headers(lines, files)), "file_name", "left")
+        .join(file_facts(bound, file_headers(lines, unread)), "file_name", "left")
     )
     status = file_status()
     max_id = typed.agg(F.max("id")).first()[0] or 0
@@ -246,22 +255,28 @@ class LoadJob:
         p = self._open_plan()
         if p is None:
             p = f"{self.store.loads}/{uuid.uuid4().hex}"
-            bound_lines(lines, files).drop("line").write.parquet(f"{p}/parsed")
-            plan_load(lines, files, self.store.read(), self.parsed(p)).coalesce(1).write.parquet(f"{p}/plan")
+            typed = self.store.read()
+            departments_to_load(files, typed).write.parquet(f"{p}/pending")
+            pending = self.spark.read.parquet(f"{p}/pending")
+            bound_lines(lines, files_to_parse(files, pending)).drop("line").write.parquet(f"{p}/parsed")
+            plan_load(lines, files, typed, pending, self.parsed(p)).coalesce(1).write.parquet(f"{p}/plan")
         return p, self.spark.read.parquet(f"{p}/plan")
 
     def parsed(self, plan_dir: str) -> DataFrame:
-        """The typed data lines a plan was made from, parsed once and stored with it."""
+        """The typed data lines of a plan's pending departments, parsed once and stored with it."""
         return self.spark.read.parquet(f"{plan_dir}/parsed")
 
-    def run(self, lines: DataFrame, files: DataFrame, max_files: int | None = None) -> DataFrame:
-        """Load pending files (at most ``max_files`` this run) and return the plan."""
+    def run(self, lines: DataFrame, files: DataFrame, departments: Iterable[str] | None = None) -> DataFrame:
+        """Load pending files, of some ``departments`` only if given, and return the plan.
+
+        A plan left open by a stopped run is completed first, as it was recorded.
+        """
+        if departments is not None:
+            files = files.where(F.col("departement").isin(list(departments)))
         p, plan = self.plan(lines, files)
         loaded = [r for r in plan.where("status = 'loaded'").orderBy("file_order").collect()]
         done = self.store.published()
         todo = [r for r in loaded if file_key(r.file_name) not in done]
-        if max_files is not None:
-            todo = todo[:max_files]
         if todo:
             staged = storage.staging_dir(self.store.root)
             wanted = (

@@ -10,6 +10,7 @@ and return what they published.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,18 +134,36 @@ def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     return job.appended(job.run(*_lines_and_files(spark, folder)))
 
 
+class LoadStopped(Exception):
+    """A load was interrupted between two files."""
+
+
+class StoppingStore(load.TypedStore):
+    """A typed table that interrupts its load once ``files_left`` files are published."""
+
+    files_left = 0
+
+    def publish(self, staged: str, key: str) -> bool:
+        if not self.files_left:
+            raise LoadStopped(key)
+        self.files_left -= 1
+        return super().publish(staged, key)
+
+
 def rerun_load_after_stop(spark: SparkSession, folder: str, stops: Iterable[int] = (1, 2)) -> DataFrame:
-    """Load in several bounded attempts, as after stops, then once more; return the typed table.
+    """Interrupt the load several times, then complete it; return the typed table.
 
-    Each attempt in ``stops`` publishes at most that many files and ends, as
-    a load cut off mid-way would; the next attempt resumes the recorded
-    plan.  A final attempt completes the load and one more adds nothing.
+    Each attempt in ``stops`` is broken off by an error after that many files; the next
+    one resumes the recorded plan.  A last run after the complete one adds nothing.
     """
     run = new_run_dir(spark, "rerun_load_after_stop")
     store = _store(spark, folder, run)
     lines, files = _lines_and_files(spark, folder)
     for n in stops:
-        load.LoadJob(store).run(lines, files, max_files=n)
+        stopping = StoppingStore(spark, store.root, store.base_paths)
+        stopping.files_left = n
+        with suppress(LoadStopped):
+            load.LoadJob(stopping).run(lines, files)
     load.LoadJob(store).run(lines, files)
     load.LoadJob(store).run(lines, files)
     return store.read()

@@ -1,5 +1,6 @@
 """Files whose names look alike, and files without rows."""
 
+from climark.operators.annual import annual_summary
 from climark.plans.load import LoadJob, TypedStore
 
 HEADER = "NUM_POSTE;NOM_USUEL;LAT;LON;ALTI;AAAAMMJJ;RR;TN;TX;TM"
@@ -17,3 +18,32 @@ def test_similar_names_and_a_file_without_rows_all_load(spark, scratch):
     for _ in range(2):
         LoadJob(store).run(lines, files)
         assert sorted(r.num_poste for r in store.read().collect()) == ["21000001", "22000001"]
+
+
+def test_second_load_parses_no_line_and_departments_can_be_chosen(spark, scratch):
+    # Station readings made up for this test.
+    lines = [(f"Q_{d}.csv", n, line) for d in ("21", "22") for n, line in ((1, HEADER), (2, f"{d}000001;A;47;5;200;20200101;1;2;3;4"))]
+    lines = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    files = spark.createDataFrame([("Q_21.csv", "21"), ("Q_22.csv", "22")], "file_name string, departement string")
+    files = files.selectExpr("*", "false AS compressed", "timestamp'2024-01-01' AS received_at", "2L AS declared_lines")
+    store = TypedStore(spark, f"{scratch}/store")
+    job = LoadJob(store)
+    job.run(lines, files, departments=["22"])
+    assert [r.num_poste for r in store.read().collect()] == ["22000001"]
+    job.run(lines, files)
+    assert store.read().count() == 2
+    opened, plan = job.plan(lines, files)
+    assert job.parsed(opened).count() == 0
+    assert {r.status for r in plan.collect()} == {"already_loaded"}
+
+
+def test_summary_takes_every_number_that_parses(spark):
+    # Readings made up for this test: an infinity, a huge number, and seven decimals at a rounding boundary.
+    rows = [("a", 10.0), ("a", float("inf")), ("b", 1e30), ("b", 1e30), ("c", 0.0149999), ("c", 0.0150001), ("d", 0.0049999)]
+    typed = spark.createDataFrame(rows, "num_poste string, temp_moyenne double").selectExpr(
+        "*", "'S' AS nom_station", "1D AS lat", "2D AS lon", "3D AS altitude", "2020 AS annee", "1D AS temp_max",
+        "-1D AS temp_min", "temp_moyenne AS precipitation", "CAST(NULL AS DOUBLE) AS vent_moyen",
+    )
+    got = {r.num_poste: r for r in annual_summary(typed).collect()}
+    assert {k: r.temp_moy_annuelle for k, r in got.items()} == {"a": float("inf"), "b": 1e30, "c": 0.02, "d": 0.0}
+    assert got["b"].precipitations_totales == 2e30 and got["c"].vent_moyen_annuel is None
