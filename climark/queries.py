@@ -9,12 +9,12 @@ and return what they published.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climark.operators import annual, approx, cleaning, climate, episodes, geo, quality, stations
+from climark.operators import annual, approx, cleaning, climate, episodes, geo, indices, quality, stations
 from climark.plans import load, nightly
 from climark.session import new_run_dir
 from climark.sources import boundaries, daily_lines
@@ -406,6 +406,34 @@ def heatwave_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.heatwave_episodes(clean_rows(spark, folder))
 
 
+def first_last_frost(spark: SparkSession, folder: str) -> DataFrame:
+    """First autumn and last spring frost day per station and winter."""
+    return indices.first_last_frost(clean_rows(spark, folder))
+
+
+def station_climate_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Heat, cold, heavy rain and spell indices per station and year."""
+    return indices.station_climate_indices(clean_rows(spark, folder))
+
+
+def rainfall_return_levels(
+    spark: SparkSession, folder: str, periods: Sequence[int] = indices.RETURN_PERIODS,
+    min_days: int = 300, min_years: int = 10,
+) -> DataFrame:
+    """Daily rainfall to expect once in each of ``periods`` years, per station."""
+    return indices.rainfall_return_levels(clean_rows(spark, folder), periods, min_days, min_years)
+
+
+def monthly_records_broken(spark: SparkSession, folder: str, min_years: int = 10) -> DataFrame:
+    """Days on which a station broke its heat or cold record for the month."""
+    return indices.monthly_records_broken(clean_rows(spark, folder), min_years)
+
+
+def suspect_temperatures(spark: SparkSession, folder: str, min_values: int = 30) -> DataFrame:
+    """Temperatures far outside what their station usually reports in that month."""
+    return indices.suspect_temperatures(clean_rows(spark, folder), min_values)
+
+
 def _stream_summary(
     spark: SparkSession, folder: str, job: str, summarise, keys: list[str]
 ) -> DataFrame:
