@@ -23,14 +23,15 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climark.operators.annual import annual_summary
+from climark.operators.cleaning import ensure_quality_column
 from climark.plans import storage
-from climark.schema import ANNUAL, TYPED, TYPED_COLUMNS
+from climark.schema import ANNUAL, CLEAN_COLUMNS, TYPED, TYPED_COLUMNS
 from climark.config import DATE_HEADER
 from climark.sources.daily_lines import bound_lines, file_headers, too_long
 
@@ -38,9 +39,7 @@ from climark.sources.daily_lines import bound_lines, file_headers, too_long
 # so no window ever holds more than this many rows.
 ID_BLOCK = 1 << 16
 
-PLAN_COLUMNS = [
-    "file_order", "file_name", "departement", "received_at", "status", "rows_loaded", "id_start",
-]
+Lines = DataFrame | Callable[[DataFrame], DataFrame]
 
 
 def file_key(name: Column | str):
@@ -168,35 +167,28 @@ def files_to_parse(files: DataFrame, pending: DataFrame) -> DataFrame:
     return files.join(pending.where("pending"), "departement", "left_semi")
 
 
-def plan_load(
-    lines: DataFrame, files: DataFrame, typed: DataFrame,
-    pending: DataFrame | None = None, bound: DataFrame | None = None,
-) -> DataFrame:
-    """Fate, row count and first id of every delivered file, in load order.
+def judge_files(lines: DataFrame, unread: DataFrame, pending: DataFrame, bound: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Fate and row count of each delivered file.
 
-    The pending flags come from a pass over the stored ids; that join is
-    left to the planner, whose runtime statistics broadcast it once its
-    size is known, rather than running the pass twice to count it first.
-    ``pending`` and ``bound``, the typed data lines of pending departments, are passed
-    when already stored.
+    ``bound`` is the typed data lines of the ``unread`` files; ``files``, if given, also
+    holds files of departments that are not pending.
     """
-    pending = departments_to_load(files, typed) if pending is None else pending
-    unread = files_to_parse(files, pending)
-    bound = bound_lines(lines, unread) if bound is None else bound
-    logged = files.dropDuplicates(["file_name"])
+    logged = (unread if files is None else files).dropDuplicates(["file_name"])
     facts = (
         logged.join(pending, "departement", "left")
         .join(file_facts(bound, file_headers(lines, unread)), "file_name", "left")
     )
-    status = file_status()
+    rows = F.when(F.col("status") == "loaded", F.coalesce(F.col("_rows"), F.lit(0))).otherwise(0)
+    return facts.withColumn("status", file_status()).withColumn("rows_loaded", rows.cast("long"))
+
+
+def number_files(judged: DataFrame, typed: DataFrame) -> DataFrame:
+    """Judged files in load order, each loaded one with its first id above all ids of ``typed``."""
     max_id = typed.agg(F.max("id")).first()[0] or 0
     # One row per delivered file: ordering the plan is a single small task.
     order = Window.orderBy(F.col("received_at").asc_nulls_last(), "file_name")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    with_status = facts.withColumn("status", status).withColumn(
-        "rows_loaded", F.when(F.col("status") == "loaded", F.coalesce(F.col("_rows"), F.lit(0))).otherwise(0).cast("long")
-    )
-    return with_status.select(
+    return judged.select(
         F.row_number().over(order).alias("file_order"),
         "file_name", "departement", "received_at", "status", "rows_loaded",
         F.when(
@@ -206,6 +198,24 @@ def plan_load(
     )
 
 
+def plan_load(
+    lines: DataFrame, files: DataFrame, typed: DataFrame,
+    pending: DataFrame | None = None, bound: DataFrame | None = None,
+) -> DataFrame:
+    """Fate, row count and first id of every delivered file, in load order.
+
+    The pending flags come from a pass over the stored ids; that join is
+    left to the planner, whose runtime statistics broadcast it once its
+    size is known, rather than running the pass twice to count it first.
+    ``pending`` and ``bound``, the typed data lines of pending departments, are passed
+    when already stored.
+    """
+    pending = departments_to_load(files, typed) if pending is None else pending
+    unread = files_to_parse(files, pending)
+    bound = bound_lines(lines, unread) if bound is None else bound
+    return number_files(judge_files(lines, unread, pending, bound, files), typed)
+
+
 def numbered_rows(bound: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows of the plan's loaded files with their ids, in file order then line number.
 
@@ -235,12 +245,19 @@ def numbered_rows(bound: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 class LoadJob:
-    """One restartable load of delivered files into a :class:`TypedStore`."""
+    """One restartable load of delivered files into a :class:`TypedStore`.
+
+    With a ``clean`` table, the loaded rows are also appended to it, flagged ``partial``
+    until the next cleaning.
+    """
 
-    def __init__(self, store: TypedStore, annual_root: str | None = None):
+    def __init__(
+        self, store: TypedStore, annual_root: str | None = None, clean: storage.VersionedTable | None = None
+    ):
         self.store = store
         self.spark = store.spark
         self.annual_root = annual_root
+        self.clean = clean
 
     def _open_plan(self) -> str | None:
         for name in reversed(storage.list_dirs(self.spark, self.store.loads)):
@@ -249,7 +266,7 @@ class LoadJob:
                 return p
         return None
 
-    def plan(self, lines: DataFrame, files: DataFrame) -> tuple[str, DataFrame]:
+    def plan(self, lines: Lines, files: DataFrame) -> tuple[str, DataFrame]:
         """The open plan if a previous attempt stopped, else a new recorded plan."""
         self.store.create()
         p = self._open_plan()
@@ -258,7 +275,9 @@ class LoadJob:
             typed = self.store.read()
             departments_to_load(files, typed).write.parquet(f"{p}/pending")
             pending = self.spark.read.parquet(f"{p}/pending")
-            bound_lines(lines, files_to_parse(files, pending)).drop("line").write.parquet(f"{p}/parsed")
+            unread = files_to_parse(files, pending)
+            lines = lines(unread) if callable(lines) else lines
+            bound_lines(lines, unread).drop("line").write.parquet(f"{p}/parsed")
             plan_load(lines, files, typed, pending, self.parsed(p)).coalesce(1).write.parquet(f"{p}/plan")
         return p, self.spark.read.parquet(f"{p}/plan")
 
@@ -266,9 +285,10 @@ class LoadJob:
         """The typed data lines of a plan's pending departments, parsed once and stored with it."""
         return self.spark.read.parquet(f"{plan_dir}/parsed")
 
-    def run(self, lines: DataFrame, files: DataFrame, departments: Iterable[str] | None = None) -> DataFrame:
+    def run(self, lines: Lines, files: DataFrame, departments: Iterable[str] | None = None) -> DataFrame:
         """Load pending files, of some ``departments`` only if given, and return the plan.
 
+        ``lines`` is a table of lines, or a function that reads those of the files it is given.
         A plan left open by a stopped run is completed first, as it was recorded.
         """
         if departments is not None:
@@ -286,6 +306,8 @@ class LoadJob:
              .write.partitionBy("file_key", "departement").parquet(staged))
             for r in todo:
                 self.store.publish(staged, file_key(r.file_name))
+        if loaded and self.clean is not None:
+            self.clean.append(ensure_quality_column(self.appended(plan)).select(*CLEAN_COLUMNS), p.rpartition("/")[2])
         if {file_key(r.file_name) for r in loaded} <= self.store.published():
             storage.write_text(self.spark, f"{p}/_DONE", "")
         if self.annual_root is not None:

@@ -14,6 +14,7 @@ local, HDFS or any other configured file system.  Nothing here deletes data.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,11 @@ def is_complete(spark: SparkSession, p: str) -> bool:
     return exists(spark, f"{p.rstrip('/')}/{SUCCESS}")
 
 
+def committed_attempt(spark: SparkSession, p: str) -> str | None:
+    """The attempt under ``p`` whose write committed, if any."""
+    return next((f"{p}/{n}" for n in list_dirs(spark, p) if is_complete(spark, f"{p}/{n}")), None)
+
+
 def staging_dir(root: str) -> str:
     """A fresh staging location under ``root``."""
     return f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
@@ -108,10 +114,20 @@ class VersionedTable:
         w.parquet(p)
         return p
 
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to the current version under ``name``; rows added under it before are kept instead."""
+        d = f"{self.current_path()}.added/{name}"
+        if committed_attempt(self.spark, d) is None:
+            df.write.parquet(f"{d}/attempt={uuid.uuid4().hex}")
+
     def read(self, schema=None) -> DataFrame:
+        """The current version with the rows added to it."""
         p = self.current_path()
         if p is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
+        added = [committed_attempt(self.spark, f"{p}.added/{n}") for n in list_dirs(self.spark, f"{p}.added")]
+        paths = [p, *filter(None, added)]
         if schema is None:
-            return self.spark.read.parquet(p)
-        return self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames())
+            schema = self.spark.read.parquet(p).schema
+        parts = [self.spark.read.schema(schema).parquet(x).select(*schema.fieldNames()) for x in paths]
+        return reduce(DataFrame.unionByName, parts)

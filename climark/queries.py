@@ -15,13 +15,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from climark.operators import annual, approx, cleaning, climate, episodes, geo, indices, quality, stations
-from climark.plans import load, nightly
+from climark.plans import load, nightly, redelivery, storage
 from climark.session import new_run_dir
-from climark.sources import boundaries, daily_lines
+from climark.sources import boundaries, daily_lines, stored_files
 from climark.sources.tables import read_table, station_days, table_path
 from climark.streaming import jobs as sjobs
 from climark.streaming import load as sload
-from climark.schema import ANNUAL_KEYS
+from climark.schema import ANNUAL_KEYS, CLEAN
 
 # The network's reference site, re-sent with every delivery.
 REFERENCE_STATION = "13999001"
@@ -134,6 +134,46 @@ def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     return job.appended(job.run(*_lines_and_files(spark, folder)))
 
 
+def load_stored_files(
+    spark: SparkSession, folder: str, delivered: str, departments: Iterable[str] | None = None
+) -> DataFrame:
+    """Load CSV and gzip files from the folder ``delivered``; return the rows appended.
+
+    Only files of pending departments, and of ``departments`` if given, are opened.
+    """
+    run = new_run_dir(spark, "load_stored_files")
+    job = load.LoadJob(_store(spark, folder, run), annual_root=f"{run}/annual")
+
+    def read(files: DataFrame) -> DataFrame:
+        return stored_files.stored_lines(spark, delivered, files, f"{run}/lines")
+
+    return job.appended(job.run(read, read_table(spark, folder, "delivered_files"), departments))
+
+
+def append_to_clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new files and add their rows, flagged partial, to the table already cleaned."""
+    run = new_run_dir(spark, "append_to_clean_table")
+    clean = storage.VersionedTable(spark, f"{run}/clean")
+    nightly.write_clustered(clean_rows(spark, folder), clean)
+    load.LoadJob(_store(spark, folder, run), clean=clean).run(*_lines_and_files(spark, folder))
+    return clean.read(CLEAN)
+
+
+def replace_redelivered_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace stored departments by their newly published history; return the typed table."""
+    run = new_run_dir(spark, "replace_redelivered_departments")
+    table, summary = (storage.VersionedTable(spark, f"{run}/{name}") for name in ("typed", "annual"))
+    lines, files = _lines_and_files(spark, folder)
+    return redelivery.replace_departments(lines, files, station_days(spark, folder), table, summary, f"{run}/staged")
+
+
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that a newly published history would change in stored departments."""
+    typed = station_days(spark, folder)
+    staged = f"{new_run_dir(spark, 'redelivery_changes')}/staged"
+    return redelivery.redelivery_changes(*redelivery.redelivered_rows(*_lines_and_files(spark, folder), typed, staged), typed)
+
+
 class LoadStopped(Exception):
     """A load was interrupted between two files."""
 

@@ -1,0 +1,45 @@
+"""Read delivered department files, plain or gzip-compressed, as numbered text lines."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from climark.plans import storage
+from climark.schema import DAILY_LINES
+from climark.sources.daily_lines import received_files
+
+
+def stored_lines(spark: SparkSession, folder: str, files: DataFrame, staged: str) -> DataFrame:
+    """Lines (file_name, line_no, line) of the received ``files`` that lie in ``folder``.
+
+    Files that are absent give no lines, and a compressed file that breaks off gives those
+    before the break, so it falls short of its declared line count.  No other file is opened.
+
+    A large plain file is read in blocks by several tasks.  Each line keeps its place in its
+    block, and the lines of earlier blocks are added to number it.  The lines are written to
+    ``staged`` first, so places and counts come from one reading.
+    """
+    names = [r.file_name for r in received_files(files).select("file_name").collect()]
+    paths = [f"{folder.rstrip('/')}/{n}" for n in names]
+    # Characters that paths read as patterns are escaped.
+    found = [re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in paths if storage.exists(spark, p)]
+    if not found:
+        return spark.createDataFrame([], DAILY_LINES)
+    # Spark gives file names with percent escapes, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    spark.read.option("ignoreCorruptFiles", "true").text(found).select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+    ).write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+        .select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    )
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
+    )

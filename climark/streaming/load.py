@@ -61,15 +61,9 @@ class StreamLoad:
         self.pending = self.spark.read.parquet(f"{self.setup}/pending")
         self.base_id = int(self.spark.read.parquet(f"{self.setup}/max_id").first()[0])
 
-    def _committed(self, batch_dir: str) -> str | None:
-        for name in storage.list_dirs(self.spark, batch_dir):
-            if storage.is_complete(self.spark, f"{batch_dir}/{name}"):
-                return f"{batch_dir}/{name}"
-        return None
-
     def landed(self) -> DataFrame | None:
         """Every line landed by a committed micro-batch."""
-        paths = [p for p in (self._committed(f"{self.landing}/{n}") for n in storage.list_dirs(self.spark, self.landing)
+        paths = [p for p in (storage.committed_attempt(self.spark, f"{self.landing}/{n}") for n in storage.list_dirs(self.spark, self.landing)
                              if n.startswith("batch_id=")) if p is not None]
         if not paths:
             return None
@@ -88,7 +82,7 @@ class StreamLoad:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and publish the files it completes (``foreachBatch`` callback)."""
         d = f"{self.landing}/batch_id={batch_id:012d}"
-        if self._committed(d) is None:
+        if storage.committed_attempt(self.spark, d) is None:
             batch.select(*LINE_COLUMNS).write.parquet(f"{d}/attempt={uuid.uuid4().hex}")
         # File names touched by this batch: one row per delivered file at most.
         touched = {r[0] for r in batch.select("file_name").distinct().collect()}

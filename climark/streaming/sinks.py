@@ -36,17 +36,10 @@ class UpsertLog:
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id:012d}"
 
-    def _committed(self, batch_dir: str) -> str | None:
-        for name in storage.list_dirs(self.spark, batch_dir):
-            p = f"{batch_dir}/{name}"
-            if storage.is_complete(self.spark, p):
-                return p
-        return None
-
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's changed rows, once (``foreachBatch`` callback)."""
         d = self._batch_dir(batch_id)
-        if self._committed(d) is not None:
+        if storage.committed_attempt(self.spark, d) is not None:
             return
         (changed.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
          .write.mode("errorifexists").parquet(f"{d}/attempt={uuid.uuid4().hex}"))
@@ -57,7 +50,7 @@ class UpsertLog:
         One partial aggregate per key over the change log; a key changed in
         many batches is combined on the map side.
         """
-        paths = [p for p in (self._committed(f"{self.root}/{n}") for n in storage.list_dirs(self.spark, self.root)
+        paths = [p for p in (storage.committed_attempt(self.spark, f"{self.root}/{n}") for n in storage.list_dirs(self.spark, self.root)
                              if n.startswith("batch_id=")) if p is not None]
         cols = self.schema.fieldNames()
         if not paths:
