@@ -119,18 +119,17 @@ def flag_quality(df: DataFrame, core: Sequence[str] = CORE_MEASURES) -> DataFram
     )
 
 
-def clean_observations(
-    typed: DataFrame, bounds: Mapping[str, tuple[float, float]] = DEFAULT_BOUNDS
-) -> DataFrame:
-    """All six steps in order, with the clean-table columns.
+def first_observations(typed: DataFrame) -> DataFrame:
+    """Steps 1 and 2: the rows that cleaning keeps, their values not yet corrected."""
+    return typed.select(*TYPED_COLUMNS).transform(drop_empty_rows).transform(dedup_keep_first)
 
-    Rows emptied by steps 3-4 stay, as the rules run once.
-    """
+
+def correct_observations(
+    kept: DataFrame, bounds: Mapping[str, tuple[float, float]] = DEFAULT_BOUNDS
+) -> DataFrame:
+    """Steps 3 to 6 on the rows that cleaning keeps, with the clean-table columns."""
     return (
-        typed.select(*TYPED_COLUMNS)
-        .transform(drop_empty_rows)
-        .transform(dedup_keep_first)
-        .transform(lambda d: nullify_out_of_range(d, bounds))
+        kept.transform(lambda d: nullify_out_of_range(d, bounds))
         .transform(nullify_incoherent)
         .transform(standardize_names)
         .transform(flag_quality)
@@ -138,6 +137,16 @@ def clean_observations(
     )
 
 
+def clean_observations(
+    typed: DataFrame, bounds: Mapping[str, tuple[float, float]] = DEFAULT_BOUNDS
+) -> DataFrame:
+    """All six steps in order, with the clean-table columns.
+
+    Rows emptied by steps 3-4 stay, as the rules run once.
+    """
+    return correct_observations(first_observations(typed), bounds)
+
+
 def clean_until_stable(
     typed: DataFrame, bounds: Mapping[str, tuple[float, float]] = DEFAULT_BOUNDS
 ) -> DataFrame:
@@ -197,29 +206,31 @@ def _dropped_duplicates(non_empty: DataFrame) -> DataFrame:
     return keyed.join(winners, ["num_poste", "date"]).where(F.col("id") != F.col("kept_id"))
 
 
+def values_in_range(bounds: Mapping[str, tuple[float, float]], prefix: str = "") -> dict[str, Column]:
+    """Each bounded measure, read from its column with ``prefix``, after step 3."""
+    return {c: F.when(~out_of_range(f"{prefix}{c}", b), F.col(f"{prefix}{c}")) for c, b in bounds.items()}
+
+
 def correction_counts(
-    typed: DataFrame, bounds: Mapping[str, tuple[float, float]] = DEFAULT_BOUNDS
+    typed: DataFrame, bounds: Mapping[str, tuple[float, float]] = DEFAULT_BOUNDS, kept: DataFrame | None = None
 ) -> DataFrame:
     """Rows each step changes, each counted on the input of its step.
 
     Nine rows: empty rows, duplicates, one per range rule, incoherent pairs
-    and the names step, which counts every row it sees.  Each count is a
-    marker column summed in a single aggregate, so no step re-runs the plan.
+    and the names step, which counts every row it sees.  All steps after the
+    de-duplication are counted in one aggregate over its rows, which are
+    passed as ``kept`` when already stored.
     """
     totals = typed.agg(
         F.count("*").alias("_total"), F.count_if(all_null(CORE_MEASURES)).alias("_empty")
     )
-    deduped = dedup_keep_first(drop_empty_rows(typed))
-    after_range = nullify_out_of_range(deduped, bounds)
-    marks = deduped.select(
-        *[out_of_range(c, b).alias(f"_r_{c}") for c, b in bounds.items()]
-    )
-    range_counts = marks.agg(
+    kept = dedup_keep_first(drop_empty_rows(typed)) if kept is None else kept
+    valid = {c: F.col(c) for c in ("temp_min", "temp_max")} | values_in_range(bounds)
+    wide = totals.crossJoin(kept.agg(
         F.count("*").alias("_kept"),
-        *[F.count_if(F.col(f"_r_{c}")).alias(f"range_{c}") for c in bounds],
-    )
-    incoherent_count = after_range.agg(F.count_if(incoherent()).alias("incoherent"))
-    wide = totals.crossJoin(range_counts).crossJoin(incoherent_count)
+        *[F.count_if(out_of_range(c, b)).alias(f"range_{c}") for c, b in bounds.items()],
+        F.count_if(valid["temp_min"] > valid["temp_max"]).alias("incoherent"),
+    ))
     steps = (
         [("empty_rows", F.col("_empty")),
          ("duplicates", F.col("_total") - F.col("_empty") - F.col("_kept"))]
@@ -250,12 +261,13 @@ def _change(rule: str, column: str | None, number: Column | None, name: Column |
 
 
 def cleaning_audit(
-    typed: DataFrame, bounds: Mapping[str, tuple[float, float]] = DEFAULT_BOUNDS
+    typed: DataFrame, bounds: Mapping[str, tuple[float, float]] = DEFAULT_BOUNDS, kept: DataFrame | None = None
 ) -> DataFrame:
     """One row per change cleaning makes: drops, nulled values, renamed stations.
 
     Value changes are gathered as an array of change structs per row and
-    exploded, so all of them come from one pass over the deduplicated rows.
+    exploded, so all of them come from one pass over the deduplicated rows,
+    which are passed as ``kept`` when already stored.
     """
     cols = ["id", "rule", "column_name", "old_number", "old_name", "kept_id"]
     empty = typed.where(all_null(CORE_MEASURES)).select(
@@ -269,12 +281,12 @@ def cleaning_audit(
         F.lit(None).cast("double").alias("old_number"), F.lit(None).cast("string").alias("old_name"),
         "kept_id",
     )
-    deduped = dedup_keep_first(non_empty)
+    deduped = dedup_keep_first(non_empty) if kept is None else kept
     raw = {c: F.col(f"_raw_{c}") for c in bounds}
     staged = deduped.select(
         "id", "nom_station", *[F.col(c).alias(f"_raw_{c}") for c in bounds]
     )
-    after3 = {c: F.when(~out_of_range(f"_raw_{c}", b), raw[c]) for c, b in bounds.items()}
+    after3 = values_in_range(bounds, "_raw_")
     bad = after3["temp_min"] > after3["temp_max"]
     new_name = standardize_name(F.col("nom_station"))
     changes = (

@@ -7,6 +7,7 @@ are never modified; the written tables cut the lineage for later readers.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from climark.config import DEFAULT_BOUNDS
 from climark.operators import climate, geo
 from climark.operators.annual import annual_summary
-from climark.operators.cleaning import cleaning_audit, clean_observations, correction_counts
+from climark.operators.cleaning import cleaning_audit, correct_observations, correction_counts, first_observations
 from climark.operators.quality import quality_report
 from climark.plans import storage
 from climark.schema import ANNUAL, CLEAN, REPORT, TYPED
@@ -67,19 +68,26 @@ class CleanJob:
         self.report = storage.VersionedTable(spark, f"{self.root}/report")
         self.audit = storage.VersionedTable(spark, f"{self.root}/audit")
 
+    def first_observations(self, typed: DataFrame) -> DataFrame:
+        """The rows that cleaning keeps, written once so that every output shares one de-duplication."""
+        path = f"{self.root}/kept/{uuid.uuid4().hex}"
+        first_observations(typed).write.parquet(path)
+        return self.spark.read.schema(TYPED).parquet(path)
+
     def run(self, typed: DataFrame, with_audit: bool = True) -> DataFrame:
         """Publish the clean table and what derives from it; return the stored clean rows."""
-        write_clustered(clean_observations(typed, self.bounds), self.clean)
+        kept = self.first_observations(typed)
+        write_clustered(correct_observations(kept, self.bounds), self.clean)
         clean = self.clean.read(CLEAN)
         self.annual.write(annual_summary(clean))
-        self.write_report(typed, clean)
+        self.write_report(typed, kept, clean)
         if with_audit:
-            self.audit.write(cleaning_audit(typed, self.bounds))
+            self.audit.write(cleaning_audit(typed, self.bounds, kept))
         return clean
 
-    def write_report(self, typed: DataFrame, clean: DataFrame) -> DataFrame:
+    def write_report(self, typed: DataFrame, kept: DataFrame, clean: DataFrame) -> DataFrame:
         """Write the quality report as a table and as a UTF-8 text file."""
-        rep = quality_report(typed, clean, self.bounds, correction_counts(typed, self.bounds))
+        rep = quality_report(typed, clean, self.bounds, correction_counts(typed, self.bounds, kept))
         path = self.report.write(rep.coalesce(1))
         stored = self.spark.read.schema(REPORT).parquet(path)
         storage.write_text(self.spark, f"{path}.txt", report_text(stored))
@@ -105,7 +113,7 @@ def reorganize(spark: SparkSession, typed: DataFrame, root: str) -> DataFrame:
 
 
 def write_quarantine(spark: SparkSession, rejected: DataFrame, root: str) -> DataFrame:
-    """Store rejected lines with their reason, partitioned by file."""
+    """Store rejected lines with their reason."""
     table = storage.VersionedTable(spark, root)
     table.write(rejected)
     return spark.read.parquet(table.current_path())
@@ -154,7 +162,7 @@ def publish_dashboard(
     def publish(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         chart, df = item
         table = storage.VersionedTable(spark, f"{root.rstrip('/')}/{chart}")
-        path = table.write(df.coalesce(1))
+        path = table.write(df)
         return chart, path, spark.read.parquet(path).count()
 
     # Chart jobs are independent and each is small after its scan: submitting

@@ -78,7 +78,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the cleaning report as a table and a text file; return the table."""
     run = new_run_dir(spark, "quality_report")
     typed = station_days(spark, folder)
-    return nightly.CleanJob(spark, run).write_report(typed, cleaning.clean_observations(typed))
+    job = nightly.CleanJob(spark, run)
+    kept = job.first_observations(typed)
+    return job.write_report(typed, kept, cleaning.correct_observations(kept))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
