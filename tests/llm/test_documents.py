@@ -151,3 +151,9 @@ def test_fingerprints_follow_edits(docs, rows):
         if len(text) > 10_000:
             long[text].add(groups[i])
     assert groups.keys() == rows.keys() and all(len(g) == 1 for g in long.values())
+
+
+def test_short_texts_that_differ_have_different_fingerprints():
+    texts = ["Yes", "No.", "Die tz.", "Die tx.", "one", "One", "漢字", "漢", "abcdefghij", "abcdefghix", ""]
+    prints = edit_fingerprints.fingerprints(texts)
+    assert len(set(prints)) == len(texts) and all(prints[:-1]) and prints[-1] == ""
