@@ -157,3 +157,16 @@ def test_short_texts_that_differ_have_different_fingerprints():
     texts = ["Yes", "No.", "Die tz.", "Die tx.", "one", "One", "漢字", "漢", "abcdefghij", "abcdefghix", ""]
     prints = edit_fingerprints.fingerprints(texts)
     assert len(set(prints)) == len(texts) and all(prints[:-1]) and prints[-1] == ""
+
+
+def test_near_copies_are_found_beside_a_smaller_document_unlike_them(spark):
+    draw = np.random.default_rng(5)
+    words = lambda n: " ".join(f"w{i}" for i in draw.integers(0, 10_000, n))
+    # Made-up variants of one template: all share their second half, and pairs also the first.
+    shared, halves = words(300), [words(300) for _ in range(30)]
+    texts = [half + shared + end for half in halves for end in ("", " again")]
+    texts = [words(300) + shared, *texts, "Die tz.", "Die tz.", "Die tx.", "", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    groups = {r.doc_id: r.group_id for r in edit_fingerprints.near_copies(docs).collect()}
+    assert [groups[i] for i in range(61)] == [0] + [i for i in range(1, 61, 2) for _ in range(2)]
+    assert [groups[i] for i in range(61, 66)] == [61, 61, 63, 64, 65]
