@@ -116,16 +116,51 @@ class Layout:
         return "\n".join(self.lines)
 
 
-def _rows(table: Element) -> list[list[str]]:
-    """Texts of a table's cells, row by row, without those of tables inside."""
-    rows, waiting = [], [table]
+def _table_parts(table: Element) -> tuple[list[str], list[list[str]], list[tuple[Element | str, Element]]]:
+    """Captions of a table, texts of its cells row by row, and all that stands beside cells, with its parent.
+
+    Cells are found through any elements around them, but not in tables inside; those without a row share one.
+    """
+    parents: dict[int, Element] = {}
+    holders: set[int] = set()
+    waiting = [table]
     while waiting:
         node = waiting.pop()
-        if node.tag == "tr":
-            rows.append([render(c) for c in node.children if isinstance(c, Element) and c.tag in ("td", "th") and c.visible()])
+        for child in node.children:
+            if not isinstance(child, Element) or not child.visible() or child.tag == "table":
+                continue
+            if child.tag not in ("td", "th", "caption"):
+                parents[id(child)] = node
+                waiting.append(child)
+                continue
+            above: Element | None = node
+            while above and id(above) not in holders:
+                holders.add(id(above))
+                above = parents.get(id(above))
+
+    captions, rows, beside = [], [[]], []
+    steps: list[tuple[Element | str | None, Element]] = [(c, table) for c in reversed(table.children)]
+    while steps:
+        node, parent = steps.pop()
+        if node is None:
+            rows.append([])
+        elif isinstance(node, str):
+            if node.strip():
+                beside.append((node, parent))
+        elif not node.visible():
+            continue
+        elif node.tag == "caption":
+            captions.append(render(node))
+        elif node.tag in ("td", "th"):
+            rows[-1].append(render(node))
+        elif id(node) in holders:
+            if node.tag in ("tr", "thead", "tbody", "tfoot"):
+                rows.append([])
+                steps.append((None, node))
+            steps += [(c, node) for c in reversed(node.children)]
         else:
-            waiting += [c for c in reversed(node.children) if isinstance(c, Element) and c.tag in ("tr", "thead", "tbody", "tfoot") and c.visible()]
-    return [row for row in rows if row]
+            beside.append((node, parent))
+    return captions, [row for row in rows if row], beside
 
 
 def _aligned(rows: list[list[str]]) -> list[str]:
@@ -173,13 +208,13 @@ def render(root: Element) -> str:
                 out.block(node.tag in SPACED and parent.tag != "li")
             steps.append(("leave", node, parent))
         if node.tag == "table":
-            captions = [c for c in node.children if isinstance(c, Element) and c.tag == "caption" and c.visible()]
-            for line in [*(render(c) for c in captions), *_aligned(_rows(node))]:
+            captions, rows, beside = _table_parts(node)
+            for line in [*captions, *_aligned(rows)]:
                 out.line = line
                 out.block(False)
-            # Text that a broken page puts between cells is shown before the next block.
-            loose = [c for c in node.children if isinstance(c, str) and c.strip()]
-            steps += [("enter", c, node) for c in reversed(loose)]
+            # What a broken page puts between cells is shown before the next block.
+            for child, parent in reversed(beside):
+                steps += [("enter", " ", node), ("enter", child, parent)]
             continue
         if node.tag == "li":
             counters[id(parent)] = counters.get(id(parent), 0) + 1

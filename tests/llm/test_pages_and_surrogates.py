@@ -36,6 +36,14 @@ def test_page_text_lays_out_blocks_lists_and_tables(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()][1:] == ["", "deep"]
 
 
+def test_tables_keep_all_visible_text():
+    assert page_text("<table><td>x<td>y<tr><td>z</table>") == "x | y\nz"
+    assert page_text("<table><form><tr><td>a</td></tr></form></table>") == "a"
+    html = "<table><tr><div>d</div><td>b</td>t</tr><tbody>u<tr><td>c<tr><p>p</p></tr></table>end"
+    assert page_text(html) == "b\nc\nd\nt u\n\np\n\nend"
+    assert page_text("<table>" + "<div>" * 20000 + "<td>deep") == "deep"
+
+
 def test_cuckoo_filter_misses_nothing_and_forgets_removed_keys():
     keys = np.random.default_rng(1).integers(-(2**62), 2**62, 20_000)
     shard = CuckooFilter()
