@@ -15,11 +15,18 @@ from climark.session import new_run_dir
 FREE = r"(?<![\p{L}\p{N}._%+-])"  # not inside a word, so long words are tried once
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Signor|г-н"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|г-жа"
+# Numbers without a country code, in the groups that French, British and North American ones are written in.
+NATIONAL = (
+    r"(?<!\d[ .-])(?:0[1-9](?:[ .-]\d{2}){4}(?![ .-]\d{2}(?!\d))|\(?0[1-9]\d\)?[ -]\d{4}[ -]\d{4}|\(?0[1-9]\d{2}\)?[ -]\d{3}[ -]\d{4}"
+    r"|\(?0[1-9]\d{3}\)?[ -]\d{3}[ -]?\d{3}|\(?[2-9]\d{2}\)? [2-9]\d{2} \d{4})"
+)
+HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": FREE + r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
-    "secret": r"(?<!\p{L})(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}+|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}|\(?\d{3}\)?[ .-]\d{3}[.-]\d{4})(?!\d)",
+    "secret": r"(?<!\p{L})(?i:password|passwd|token|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}+|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
+    "phone": rf"(?<![\p{{L}}\p{{N}}+])(?:{NATIONAL}|" + r"\+\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}|\(?\d{3}\)?[ .-]\d{3}[.-]\d{4})(?!\d)",
     "ip": r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{N}]|\.\d)",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\p{{L}}\p{{N}}:]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
     "number": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
@@ -27,10 +34,10 @@ PATTERNS = {
 }
 # All begin at the start of a word, so most positions are ruled out by one look back.
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
-# What stays of an entity: keywords before secrets, country codes, a card's first digit, titles.
+# What stays of an entity: keywords before secrets, country codes or the zero before area codes, a card's first digit, titles.
 KEPT = {
     "secret": r"^(?:AKIA|[^=:]+[=:]\s*[\"']?)",
-    "phone": r"^\+\d{1,3}(?=[ .(-])",
+    "phone": r"^(?:\+\d{1,3}(?=[ .(-])|\(?0)",
     "card": r"^\d",
     "iban": r"^[A-Z]{2}",
     "name": r"^\S+ ",
@@ -66,7 +73,7 @@ def _kept(entity: Column, kind: Column) -> Column:
 def identity_of(entity: Column, kind: Column) -> Column:
     """What makes two mentions the same entity: letters without case, and digits, but no format."""
     same = F.regexp_replace(F.lower(entity), r"[^\p{L}\p{N}]+", "")
-    same = F.when(kind.isin("email", "ip"), F.lower(entity)).otherwise(same)
+    same = F.when(kind.isin("email", "ip", "ipv6"), F.lower(entity)).otherwise(same)
     secret = F.regexp_replace(entity, KEPT["secret"], "")
     return F.concat_ws(":", kind, F.when(kind == "secret", secret).otherwise(same))
 
@@ -100,6 +107,7 @@ def surrogate_of(entity: Column, kind: Column, attempt: Column, key: str) -> Col
     shaped = F.aggregate(F.split(shaped, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("used")), step)["text"]
 
     octets = F.concat_ws(".", *(F.pmod(number(F.lit(i)), F.lit(n)) + F.lit(1) for i, n in enumerate((222, 255, 255, 254))))
+    groups = F.concat_ws(":", *(F.substring(digest, 4 * i + 1, 4) for i in range(8)))
     cyrillic, female = entity.rlike("[А-Яа-я]"), entity.rlike(rf"^(?:{FEMALE_TITLES})\b")
     first = None
     for (is_cyrillic, is_female), names in FIRST_NAMES.items():
@@ -111,7 +119,7 @@ def surrogate_of(entity: Column, kind: Column, attempt: Column, key: str) -> Col
     surname = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4) + attempt), lambda i: _pick(syllables, number(i))), "")
     surname = F.concat(F.upper(F.substring(surname, 1, 1)), F.substring(surname, F.lit(2), F.char_length(surname)))
     name = F.when(F.instr(body, " ") > 0, F.concat_ws(" ", first, surname)).otherwise(surname)
-    return F.concat(kept, F.when(kind == "ip", octets).when(kind == "name", name).otherwise(F.concat(shaped, ending)))
+    return F.concat(kept, F.when(kind == "ip", octets).when(kind == "ipv6", groups).when(kind == "name", name).otherwise(F.concat(shaped, ending)))
 
 
 def entities_of(text: Column) -> Column:

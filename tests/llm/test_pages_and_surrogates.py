@@ -26,6 +26,22 @@ def test_surrogates_keep_identity_format_and_clean_text(spark):
     assert [new[i] for i in (3, 4, 5)] == texts[3:]
 
 
+def test_surrogates_cover_national_numbers_ipv6_and_quoted_keys(spark):
+    # All numbers, addresses and passwords are made up for this test.
+    private = [
+        "06 12 34 56 78", "020 7946 0958", "(020) 7946 0958", "0161 496 0000", "01632 960 001", "415 555 1234", "(415) 555 1234",
+        "2001:db8:0:0:0:0:0:1", "2001:db8::8a2e:370:7334", "fe80::1", "hunter22",
+    ]
+    texts = [f'{{"password": "{p}"}}' if p == "hunter22" else f"See {p}, please." for p in private]
+    clean = ["at 12:30:45 on 2024-01-02-03-04-05", "1 234 567 and 12 345 678", "01 02 03 04 05 06 07", "001 002 003 004", "std::vector a::b", "2021 2022 2023", "ratio 16:9"]
+    docs = spark.createDataFrame(list(enumerate(texts + clean)), "doc_id bigint, text string")
+    new = {r.doc_id: r.text for r in replace_private_data(docs, "key").collect()}
+    for i, (old, text) in enumerate(zip(private, texts)):
+        before, after = text.split(old)
+        assert old not in new[i] and new[i].startswith(before) and new[i].endswith(after), new[i]
+    assert [new[len(texts) + i] for i in range(len(clean))] == clean
+
+
 def test_page_text_lays_out_blocks_lists_and_tables(spark):
     html = (
         "<title>T</title><h1>Head &amp; more</h1><p>a <b>b</b><p>c<ul><li>one<li>two</ul>"
