@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climark.llm import byte_bpe, line_dedup, packing, page_text, quality_rules, repeated_passages, similar_documents, surrogates, token_counts
+from climark.llm import byte_bpe, collocations, line_dedup, packing, page_text, quality_rules, repeated_passages, secret_scan, similar_documents, surrogates, token_counts
 from climark.session import new_run_dir
 
 # Longest document, in tokens, that a model with a short context takes whole.
@@ -80,3 +80,17 @@ def documents_without_private_data(spark: SparkSession, folder: str) -> DataFram
 def web_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every stored web page."""
     return page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language in the documents."""
+    return collocations.mine_collocations(documents(spark, folder), new_run_dir(spark, "collocations"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets by their form in every document, counted and digested, and all spans with the linked parts."""
+    found = secret_scan.find_secrets(documents(spark, folder), new_run_dir(spark, "secret_scan"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kinds = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.SECRETS]
+    return found.select("doc_id", *counts, F.sha2(text(of_kinds(*secret_scan.SECRETS)), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
