@@ -61,9 +61,8 @@ NUMBER_HEADERS: tuple[str, ...] = ("LAT", "LON", "ALTI", "TM", "TX", "TN", "RR",
 MAX_NUM_POSTE_LENGTH = 10
 MAX_NOM_STATION_LENGTH = 100
 
-# Departments fetched by default, and the name pattern of their files.
-DEFAULT_DEPARTMENTS: tuple[str, ...] = ("06", "13", "33", "59", "67", "69", "75")
-DEPARTMENT_FILE_PATTERN = "Q_{dep}_previous-1950-2024_RR-T-Vent.csv.gz"
+# The standard choice of departments, in loading order.
+STANDARD_DEPARTMENTS: tuple[str, ...] = ("01", "06", "13", "33", "59", "67", "69", "75")
 
 # Dashboard conventions: lowland stations only, a 35 degree hot day,
 # a 500 mm drought line and the chart sizes.

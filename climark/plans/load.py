@@ -1,84 +1,71 @@
 """Incremental, restartable load of delivered department files.
 
-The typed table is the stored rows (any Parquet locations) plus the
-deliveries this job publishes under ``<root>/deliveries``.  A load:
-
-1. judges, once, which departments are still pending: a department is
-   pending when no stored station id starts with its code;
-2. decides each delivered file's fate (already loaded, missing, cut short,
-   no date column, over-long values, or loaded) and the id range of every
-   loaded file, and records this plan;
-3. stages the rows of all loadable files in one parallel write, then
-   publishes them file by file, each by one directory rename;
-4. refreshes the annual summary over the whole typed table.
-
-A restart reads the recorded plan, so pending departments and ids stay those
-of the first attempt, and skips files already published: the table ends as
-after one uninterrupted run.  A completed plan is closed; the next run plans
-against the grown table and adds nothing for departments now stored.
+The typed table is the stored rows (any Parquet locations) plus the deliveries that loads
+commit to it.  A load:
+
+1. judges, once, which departments are still pending: a department is pending when no
+   stored station id starts with its code;
+2. parses the files of pending departments once (:mod:`climark.sources.deliveries`) and decides
+   each file's fate: already loaded, missing, cut short, no date column, over-long values or loaded;
+3. records this plan under the next free number.  Only one load can create that record, which
+   thereby reserves the ids of all its rows;
+4. writes the rows with their ids, then commits file by file.  A commit is one small file that
+   names the delivery's data files.  Rows count from then on, and data that no commit names is never read;
+5. refreshes the annual summary over the whole typed table.
+
+A restart completes recorded plans before it makes its own, so pending departments and ids stay
+those of the first attempt, and a file is never committed twice.  Loads may run at the same
+time: each file is committed by exactly one of them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climark.operators.annual import annual_summary
 from climark.operators.cleaning import ensure_quality_column
 from climark.plans import storage
-from climark.schema import ANNUAL, CLEAN_COLUMNS, TYPED, TYPED_COLUMNS
-from climark.config import DATE_HEADER
-from climark.sources.daily_lines import bound_lines, file_headers, too_long
+from climark.schema import CLEAN_COLUMNS, TYPED, TYPED_COLUMNS
+from climark.sources.deliveries import Delivery, FileFacts, FileFolder, LineTable, logged_deliveries
 
-# Lines per numbering block: ids within a file are numbered block by block,
-# so no window ever holds more than this many rows.
-ID_BLOCK = 1 << 16
+PLAN_SCHEMA = "file_order int, file_name string, departement string, status string, rows_loaded bigint, id_start bigint"
 
-Lines = DataFrame | Callable[[DataFrame], DataFrame]
 
-
-def file_key(name: Column | str):
+def file_key(name: str) -> str:
     """Directory-safe key of a delivered file name; different names have different keys."""
-    if isinstance(name, str):
-        return re.sub(r"[^A-Za-z0-9._-]", "_", name) + "-" + hashlib.sha256(name.encode()).hexdigest()[:32]
-    return F.concat(F.regexp_replace(name, r"[^A-Za-z0-9._-]", "_"), F.lit("-"), F.substring(F.sha2(name, 256), 1, 32))
+    return re.sub(r"[^A-Za-z0-9._-]", "_", name) + "-" + hashlib.sha256(name.encode()).hexdigest()[:32]
 
 
 class TypedStore:
-    """The typed observation table: stored rows plus published deliveries."""
+    """The typed observation table: stored rows plus committed deliveries."""
 
     def __init__(self, spark: SparkSession, root: str, base_paths: list[str] | tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_paths = list(base_paths)
-        self.deliveries = f"{self.root}/deliveries"
-        self.loads = f"{self.root}/loads"
-
-    def create(self) -> None:
-        """Create the table's folders if absent."""
-        storage.mkdirs(self.spark, self.deliveries)
-        storage.mkdirs(self.spark, self.loads)
+        self.commits = f"{self.root}/commits"
+        self.plans = f"{self.root}/plans"
 
     def published(self) -> set[str]:
         """Keys of the delivered files already in the table."""
-        return {n.split("=", 1)[1] for n in storage.list_dirs(self.spark, self.deliveries) if n.startswith("delivery=")}
+        return set(storage.list_files(self.spark, self.commits))
 
     def read_deliveries(self, keys: set[str] | None = None) -> DataFrame | None:
-        """Published delivery rows, optionally of some files only."""
-        have = self.published() if keys is None else (self.published() & set(keys))
-        if not have:
+        """Committed delivery rows, optionally of some files only."""
+        have = self.published() if keys is None else self.published() & set(keys)
+        files = [f for k in sorted(have) for f in json.loads(storage.read_text(self.spark, f"{self.commits}/{k}"))]
+        if not files:
             return None
-        paths = [f"{self.deliveries}/delivery={k}" for k in sorted(have)]
-        df = (
-            self.spark.read.schema(TYPED).option("basePath", self.deliveries)
-            .option("recursiveFileLookup", "false").parquet(*paths)
-        )
-        return df.select(*TYPED_COLUMNS)
+        rows = self.spark.read.schema(TYPED).option("basePath", f"{self.root}/data").parquet(*(f"{self.root}/{f}" for f in files))
+        return rows.select(*TYPED_COLUMNS)
 
     def read(self) -> DataFrame:
         """The whole typed table."""
@@ -93,16 +80,43 @@ class TypedStore:
             out = out.unionByName(p)
         return out
 
-    def publish(self, staged: str, key: str) -> bool:
-        """Publish one staged file: a single rename, refused if already published.
+    def write(self, rows: DataFrame) -> str:
+        """Write rows with their ``file_key`` where no reader looks yet; returns the place for :meth:`publish`."""
+        place = f"data/load={uuid.uuid4().hex}"
+        rows.write.partitionBy("file_key", "departement").parquet(f"{self.root}/{place}")
+        return place
 
-        A file without rows has nothing staged and is published as an empty delivery.
+    def publish(self, place: str, key: str) -> bool:
+        """Commit the rows of one delivered file; False if another load has done so.
+
+        The commit names every data file, so a folder that is incomplete, or was copied in part, adds nothing.
         """
-        source, target = f"{staged}/file_key={key}", f"{self.deliveries}/delivery={key}"
-        if storage.is_complete(self.spark, staged) and not storage.exists(self.spark, source):
-            storage.mkdirs(self.spark, target)
-            return True
-        return storage.rename(self.spark, source, target)
+        own = f"{place}/file_key={key}"
+        parts = [f"{own}/{d}/{f}" for d in storage.list_dirs(self.spark, f"{self.root}/{own}") for f in storage.list_files(self.spark, f"{self.root}/{own}/{d}") if f.endswith(".parquet")]
+        return storage.create_once(self.spark, f"{self.commits}/{key}", json.dumps(parts))
+
+    def recorded(self) -> list[dict]:
+        """Plans of all loads so far, in the order of their ids."""
+        names = [n for n in storage.list_files(self.spark, self.plans) if n.endswith(".json")]
+        return [json.loads(storage.read_text(self.spark, f"{self.plans}/{n}")) for n in names]
+
+    def record(self, plan: dict, above: int) -> dict:
+        """Record a plan whose ids begin above ``above`` and above those of every earlier plan."""
+        while True:
+            earlier = self.recorded()
+            first = max([above, *(p["last_id"] for p in earlier)]) + 1
+            numbered = plan | {"number": len(earlier) + 1, "first_id": first, "last_id": first + sum(f["rows"] for f in plan["files"]) - 1}
+            if storage.create_once(self.spark, f"{self.plans}/{numbered['number']:08d}.json", json.dumps(numbered)):
+                return numbered
+
+    def unfinished(self) -> list[dict]:
+        """Recorded plans with files that are not committed yet."""
+        done = set(storage.list_files(self.spark, self.plans))
+        return [p for p in self.recorded() if f"{p['number']:08d}.done" not in done]
+
+    def finish(self, plan: dict) -> None:
+        """Note that all of a plan is done."""
+        storage.create_once(self.spark, f"{self.plans}/{plan['number']:08d}.done", "")
 
 
 def departments_to_load(files: DataFrame, typed: DataFrame) -> DataFrame:
@@ -127,121 +141,57 @@ def departments_to_load(files: DataFrame, typed: DataFrame) -> DataFrame:
     )
 
 
-def file_facts(bound: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per received file: distinct lines (header included), parsed rows, over-long values, dated header.
-
-    ``bound`` is the typed data lines (:func:`bound_lines`) and ``headers``
-    the files' header rows (:func:`file_headers`); both hold each
-    ``(file_name, line_no)`` once, so counts are distinct lines.
-    """
-    parsed = F.col("date").isNotNull()
-    data = bound.groupBy("file_name").agg(
-        F.count("*").alias("_data_lines"),
-        F.count_if(parsed).alias("_rows"),
-        F.max(F.when(parsed, too_long())).alias("_too_long"),
-    )
-    head = headers.select(
-        "file_name", (F.col(f"_pos_{DATE_HEADER}") > 0).alias("_header_date"), F.lit(1).alias("_head")
-    )
-    return data.join(head, "file_name", "full").select(
-        "file_name",
-        (F.coalesce(F.col("_data_lines"), F.lit(0)) + F.coalesce(F.col("_head"), F.lit(0))).alias("_lines"),
-        "_rows", "_too_long", "_header_date",
-    )
-
-
-def file_status() -> Column:
-    """A file's fate from its delivery log row, pending flag and :func:`file_facts`."""
-    return (
-        F.when(~F.coalesce(F.col("pending"), F.lit(True)), "already_loaded")
-        .when(F.col("received_at").isNull(), "missing")
-        .when(F.coalesce(F.col("_lines"), F.lit(0)) < F.col("declared_lines"), "cut_short")
-        .when(~F.coalesce(F.col("_header_date"), F.lit(False)), "no_date_column")
-        .when(F.coalesce(F.col("_too_long"), F.lit(False)), "value_too_long")
-        .otherwise("loaded")
-    )
-
-
-def files_to_parse(files: DataFrame, pending: DataFrame) -> DataFrame:
-    """Delivered files of departments that still need loading (see :func:`departments_to_load`)."""
-    return files.join(pending.where("pending"), "departement", "left_semi")
-
+def stored_departments(typed: DataFrame, codes: Iterable[str]) -> tuple[set[str], int]:
+    """Which department codes some stored station id starts with, and the largest stored id.
 
-def judge_files(lines: DataFrame, unread: DataFrame, pending: DataFrame, bound: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Fate and row count of each delivered file.
-
-    ``bound`` is the typed data lines of the ``unread`` files; ``files``, if given, also
-    holds files of departments that are not pending.
+    The table is reduced to its distinct id prefixes, a few for each department.
     """
-    logged = (unread if files is None else files).dropDuplicates(["file_name"])
-    facts = (
-        logged.join(pending, "departement", "left")
-        .join(file_facts(bound, file_headers(lines, unread)), "file_name", "left")
-    )
-    rows = F.when(F.col("status") == "loaded", F.coalesce(F.col("_rows"), F.lit(0))).otherwise(0)
-    return facts.withColumn("status", file_status()).withColumn("rows_loaded", rows.cast("long"))
-
-
-def number_files(judged: DataFrame, typed: DataFrame) -> DataFrame:
-    """Judged files in load order, each loaded one with its first id above all ids of ``typed``."""
-    max_id = typed.agg(F.max("id")).first()[0] or 0
-    # One row per delivered file: ordering the plan is a single small task.
-    order = Window.orderBy(F.col("received_at").asc_nulls_last(), "file_name")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    return judged.select(
-        F.row_number().over(order).alias("file_order"),
-        "file_name", "departement", "received_at", "status", "rows_loaded",
-        F.when(
-            F.col("status") == "loaded",
-            F.lit(max_id + 1) + F.coalesce(F.sum("rows_loaded").over(before), F.lit(0)),
-        ).cast("long").alias("id_start"),
-    )
-
+    codes = set(codes)
+    prefix = F.substring("num_poste", 1, max(map(len, codes), default=1))
+    found = typed.groupBy(prefix.alias("prefix")).agg(F.max("id").alias("id")).collect()
+    stored = {c for c in codes if any(r.prefix is not None and r.prefix.startswith(c) for r in found)}
+    return stored, max((r.id for r in found if r.id is not None), default=0)
 
-def plan_load(
-    lines: DataFrame, files: DataFrame, typed: DataFrame,
-    pending: DataFrame | None = None, bound: DataFrame | None = None,
-) -> DataFrame:
-    """Fate, row count and first id of every delivered file, in load order.
-
-    The pending flags come from a pass over the stored ids; that join is
-    left to the planner, whose runtime statistics broadcast it once its
-    size is known, rather than running the pass twice to count it first.
-    ``pending`` and ``bound``, the typed data lines of pending departments, are passed
-    when already stored.
-    """
-    pending = departments_to_load(files, typed) if pending is None else pending
-    unread = files_to_parse(files, pending)
-    bound = bound_lines(lines, unread) if bound is None else bound
-    return number_files(judge_files(lines, unread, pending, bound, files), typed)
 
+def judged(deliveries: list[Delivery], taken: set[str], facts: dict[str, FileFacts]) -> list[dict]:
+    """Fate and rows of each delivered file, in loading order; ``taken`` departments are not read."""
+    files = []
+    for d in deliveries:
+        own = facts.get(d.file_name, FileFacts())
+        status = "already_loaded" if d.departement in taken else "missing" if not d.received else own.fault(d.declared_lines) or "loaded"
+        loaded = status == "loaded"
+        files.append({"name": d.file_name, "departement": d.departement, "status": status, "rows": own.rows if loaded else 0,
+                      "blocks": own.blocks if loaded else [], "staged": own.staged})
+    return files
 
-def numbered_rows(bound: DataFrame, plan: DataFrame) -> DataFrame:
-    """Rows of the plan's loaded files with their ids, in file order then line number.
 
-    ``bound`` is the typed data lines (:func:`bound_lines`).
+def numbered_rows(spark: SparkSession, files: list[dict], first_id: int) -> DataFrame:
+    """Rows of the loaded files with ids that count up from ``first_id``, in file order then line order.
 
-    A row's id is its file's first id plus the rows of earlier line blocks
-    plus its rank within its block; block counts are a small table, and
-    each rank window covers at most one block.
+    Ids follow from a row's place in its block and the rows of all earlier blocks, a small table.
     """
-    loaded = (
-        plan.where(F.col("status") == "loaded").select("file_name", "id_start")
-    )
-    rows = (
-        bound.where(F.col("date").isNotNull())
-        .join(loaded, "file_name")
-        .withColumn("_block", F.floor(F.col("line_no") / ID_BLOCK))
-    )
-    counts = rows.groupBy("file_name", "_block").agg(F.count("*").alias("_n"))
-    prior = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file_name", "_block", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
-    rank = Window.partitionBy("file_name", "_block").orderBy("line_no")
-    return (
-        rows.join(offsets, ["file_name", "_block"])
-        .withColumn("id", F.col("id_start") + F.col("_off") + F.row_number().over(rank) - 1)
-        .select(*TYPED_COLUMNS, file_key(F.col("file_name")).alias("file_key"))
-    )
+    shifts, at = [], first_id
+    for f in files:
+        for block, first, n in f["blocks"]:
+            shifts.append((f["name"], block, at - first))
+            at += n
+    staged = sorted({f["staged"] for f in files if f["blocks"]})
+    if not staged:
+        return spark.createDataFrame([], TYPED).withColumn("file_key", F.lit(""))
+    names, blocks, moved = zip(*shifts)
+    offsets = spark.createDataFrame(pa.table({"file_name": names, "block": blocks, "shift": moved, "file_key": [file_key(n) for n in names]}))
+    rows = spark.read.parquet(*staged).where("date IS NOT NULL").join(offsets, ["file_name", "block"])
+    return rows.withColumn("id", F.col("place") + F.col("shift")).select(*TYPED_COLUMNS, "file_key")
+
+
+def plan_table(spark: SparkSession, files: list[dict], first_id: int | None) -> DataFrame:
+    """The fate of each file as a table, in loading order."""
+    rows, at = [], first_id
+    for i, f in enumerate(files, 1):
+        loaded = f["status"] == "loaded"
+        rows.append((i, f["name"], f["departement"], f["status"], f["rows"], at if loaded else None))
+        at = at + f["rows"] if loaded else at
+    return spark.createDataFrame(rows, PLAN_SCHEMA)
 
 
 class LoadJob:
@@ -259,71 +209,69 @@ class LoadJob:
         self.annual_root = annual_root
         self.clean = clean
 
-    def _open_plan(self) -> str | None:
-        for name in reversed(storage.list_dirs(self.spark, self.store.loads)):
-            p = f"{self.store.loads}/{name}"
-            if storage.is_complete(self.spark, f"{p}/plan") and not storage.exists(self.spark, f"{p}/_DONE"):
-                return p
-        return None
-
-    def plan(self, lines: Lines, files: DataFrame) -> tuple[str, DataFrame]:
-        """The open plan if a previous attempt stopped, else a new recorded plan."""
-        self.store.create()
-        p = self._open_plan()
-        if p is None:
-            p = f"{self.store.loads}/{uuid.uuid4().hex}"
-            typed = self.store.read()
-            departments_to_load(files, typed).write.parquet(f"{p}/pending")
-            pending = self.spark.read.parquet(f"{p}/pending")
-            unread = files_to_parse(files, pending)
-            lines = lines(unread) if callable(lines) else lines
-            bound_lines(lines, unread).drop("line").write.parquet(f"{p}/parsed")
-            plan_load(lines, files, typed, pending, self.parsed(p)).coalesce(1).write.parquet(f"{p}/plan")
-        return p, self.spark.read.parquet(f"{p}/plan")
-
-    def parsed(self, plan_dir: str) -> DataFrame:
-        """The typed data lines of a plan's pending departments, parsed once and stored with it."""
-        return self.spark.read.parquet(f"{plan_dir}/parsed")
-
-    def run(self, lines: Lines, files: DataFrame, departments: Iterable[str] | None = None) -> DataFrame:
-        """Load pending files, of some ``departments`` only if given, and return the plan.
-
-        ``lines`` is a table of lines, or a function that reads those of the files it is given.
-        A plan left open by a stopped run is completed first, as it was recorded.
-        """
-        if departments is not None:
-            files = files.where(F.col("departement").isin(list(departments)))
-        p, plan = self.plan(lines, files)
-        loaded = [r for r in plan.where("status = 'loaded'").orderBy("file_order").collect()]
+    def plan(self, source: LineTable | FileFolder, deliveries: list[Delivery]) -> tuple[list[dict], int]:
+        """Parse the files of pending departments; the fate of every file, and the largest stored id."""
+        taken, top = stored_departments(self.store.read(), {d.departement for d in deliveries})
+        unread = [d for d in deliveries if d.received and d.departement not in taken]
+        return judged(deliveries, taken, source.stage(unread, f"{self.store.root}/parsed/{uuid.uuid4().hex}")), top
+
+    def complete(self, plan: dict) -> None:
+        """Write and commit what a recorded plan still lacks."""
         done = self.store.published()
-        todo = [r for r in loaded if file_key(r.file_name) not in done]
+        loaded = [f for f in plan["files"] if f["status"] == "loaded"]
+        todo = {f["name"] for f in loaded if file_key(f["name"]) not in done}
         if todo:
-            staged = storage.staging_dir(self.store.root)
-            wanted = (
-                plan.where(F.col("file_name").isin([r.file_name for r in todo])).select("file_name", "status", "id_start")
-            )
-            (numbered_rows(self.parsed(p), wanted)
-             .write.partitionBy("file_key", "departement").parquet(staged))
-            for r in todo:
-                self.store.publish(staged, file_key(r.file_name))
+            rows = numbered_rows(self.spark, loaded, plan["first_id"])
+            if len(todo) < len(loaded):
+                rows = rows.where(F.col("file_key").isin([file_key(n) for n in todo]))
+            place = self.store.write(rows)
+            for f in loaded:
+                if f["name"] in todo:
+                    self.store.publish(place, file_key(f["name"]))
         if loaded and self.clean is not None:
-            self.clean.append(ensure_quality_column(self.appended(plan)).select(*CLEAN_COLUMNS), p.rpartition("/")[2])
-        if {file_key(r.file_name) for r in loaded} <= self.store.published():
-            storage.write_text(self.spark, f"{p}/_DONE", "")
+            self.clean.append(ensure_quality_column(self.rows_of(loaded)).select(*CLEAN_COLUMNS), f"load-{plan['number']}")
+        self.store.finish(plan)
+
+    def run(self, source: LineTable | FileFolder, deliveries: list[Delivery], departments: Iterable[str] | None = None) -> DataFrame:
+        """Load pending files, of some ``departments`` only if given; the fate of every file.
+
+        Plans that a stopped load left open are completed first, as they were recorded;
+        their files count as loaded by this run.
+        """
+        if departments is not None:
+            departments = set(departments)
+            deliveries = [d for d in deliveries if d.departement in departments]
+        resumed = self.store.unfinished()
+        for plan in resumed:
+            self.complete(plan)
+        files, top = self.plan(source, deliveries)
+        first = None
+        if any(f["status"] == "loaded" for f in files):
+            recorded = self.store.record({"files": files}, top)
+            first = recorded["first_id"]
+            self.complete(recorded)
         if self.annual_root is not None:
             storage.VersionedTable(self.spark, self.annual_root).write(annual_summary(self.store.read()))
-        return plan
+        earlier = {f["name"] for p in resumed for f in p["files"] if f["status"] == "loaded"}
+        table = plan_table(self.spark, files, first)
+        if not earlier:
+            return table
+        status = F.when(F.col("file_name").isin(list(earlier)), "loaded").otherwise(F.col("status"))
+        return table.withColumn("status", status)
+
+    def rows_of(self, files: list[dict]) -> DataFrame:
+        """Committed rows of some files."""
+        d = self.store.read_deliveries({file_key(f["name"]) for f in files})
+        return d if d is not None else self.spark.createDataFrame([], TYPED)
 
     def appended(self, plan: DataFrame) -> DataFrame:
-        """Rows published for the plan's loaded files."""
-        keys = {file_key(r.file_name) for r in plan.where("status = 'loaded'").select("file_name").collect()}
-        d = self.store.read_deliveries(keys)
-        return d if d is not None else self.spark.createDataFrame([], TYPED)
+        """Rows committed for the plan's loaded files."""
+        return self.rows_of([{"name": r.file_name} for r in plan.where("status = 'loaded'").select("file_name").collect()])
 
 
-def read_annual(spark: SparkSession, annual_root: str) -> DataFrame:
-    """The current annual summary."""
-    return storage.VersionedTable(spark, annual_root).read(ANNUAL)
+def load_logged(job: LoadJob, lines: DataFrame, files: DataFrame, departments: Iterable[str] | None = None) -> DataFrame:
+    """Load the files of a delivery log from a table of their lines."""
+    return job.run(LineTable(lines), logged_deliveries(files), departments)
 
 
 # Reference SQL (DuckDB) of the pending-department guard.

@@ -6,37 +6,29 @@ provided that all files logged for it arrived, none has a fault and they hold so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climark.operators.annual import annual_summary
 from climark.plans import storage
-from climark.plans.load import departments_to_load, files_to_parse, judge_files, number_files, numbered_rows
+from climark.plans.load import judged, numbered_rows, stored_departments
 from climark.schema import MEASURES, TYPED, TYPED_COLUMNS
-from climark.sources.daily_lines import bound_lines
+from climark.sources.deliveries import LineTable, logged_deliveries
 
 
-def redelivered_rows(lines: DataFrame, files: DataFrame, typed: DataFrame, staged: str) -> tuple[DataFrame, DataFrame]:
+def redelivered_rows(lines: DataFrame, files: DataFrame, typed: DataFrame, staged: str) -> tuple[list[str], DataFrame]:
     """The departments to replace, and their new rows with ids above every stored one.
 
-    Parsed lines and the plan are written under ``staged``, so each line is parsed once.
+    Parsed lines are written under ``staged``, so each line is parsed once.
     """
-    spark = typed.sparkSession
-    stored = departments_to_load(files, typed).select("departement", (~F.col("pending")).alias("pending"))
-    stored.write.parquet(f"{staged}/stored")
-    stored = spark.read.parquet(f"{staged}/stored")
-    files = files_to_parse(files, stored)
-    bound_lines(lines, files).drop("line").write.parquet(f"{staged}/parsed")
-    parsed = spark.read.parquet(f"{staged}/parsed")
-    judged = judge_files(lines, files, stored, parsed)
-    whole = (
-        judged.groupBy("departement")
-        .agg(F.bool_and(F.col("status") == "loaded").alias("faultless"), F.sum("rows_loaded").alias("rows"))
-        .where("faultless AND rows > 0").select("departement")
-    )
-    number_files(judged.join(whole, "departement"), typed).write.parquet(f"{staged}/plan")
-    plan = spark.read.parquet(f"{staged}/plan")
-    return plan.select("departement").distinct(), numbered_rows(parsed, plan).select(*TYPED_COLUMNS)
+    deliveries = logged_deliveries(files)
+    stored, top = stored_departments(typed, {d.departement for d in deliveries})
+    deliveries = [d for d in deliveries if d.departement in stored]
+    files = judged(deliveries, set(), LineTable(lines).stage([d for d in deliveries if d.received], staged))
+    faulty = {f["departement"] for f in files if f["status"] != "loaded"}
+    whole = sorted({f["departement"] for f in files if f["rows"]} - faulty)
+    new = numbered_rows(typed.sparkSession, [f for f in files if f["departement"] in whole], top + 1)
+    return whole, new.select(*TYPED_COLUMNS)
 
 
 def replace_departments(
@@ -48,19 +40,20 @@ def replace_departments(
     The result is a new version of ``table``: readers see the old rows until it is complete.
     """
     replaced, new = redelivered_rows(lines, files, typed, staged)
-    table.write(typed.join(replaced, "departement", "left_anti").select(*TYPED_COLUMNS).unionByName(new))
+    kept = typed.where(F.col("departement").isNull() | ~F.col("departement").isin(replaced))
+    table.write(kept.select(*TYPED_COLUMNS).unionByName(new), partition_by=["departement"])
     rows = table.read(TYPED)
     annual.write(annual_summary(rows))
     return rows
 
 
-def redelivery_changes(replaced: DataFrame, new: DataFrame, typed: DataFrame) -> DataFrame:
+def redelivery_changes(replaced: list[str], new: DataFrame, typed: DataFrame) -> DataFrame:
     """Readings that replacing departments would change: one row per station, day and measure.
 
     The lowest id of a station-day counts on each side.  Both sides meet in one aggregate,
     which reduces repeated station-days before the shuffle.
     """
-    old = typed.join(replaced, "departement", "left_semi")
+    old = typed.where(F.col("departement").isin(replaced))
     values = F.struct(*MEASURES)
     both = old.select("*", F.lit(True).alias("is_old")).unionByName(new.select("*", F.lit(False).alias("is_old")))
     days = (

@@ -3,9 +3,9 @@
 A table version becomes visible only once complete.  Spark's file
 committer writes ``_SUCCESS`` after every task's output is in place, and a
 reader takes the newest version that has it, so a reader never sees a
-half-written table and a replaced table is switched in one step.  Deliveries
-appended to the typed table are staged, then published by renaming their
-directory into the table, one rename per delivered file.
+half-written table and a replaced table is switched in one step.  What is
+added to a table is written first and then named by a small file that only one
+writer can create.
 
 Paths go through the Hadoop ``FileSystem`` of the session, so they may be
 local, HDFS or any other configured file system.  Nothing here deletes data.
@@ -13,9 +13,12 @@ local, HDFS or any other configured file system.  Nothing here deletes data.
 
 from __future__ import annotations
 
+import os
 import uuid
 from functools import reduce
+from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
@@ -46,13 +49,53 @@ def list_dirs(spark: SparkSession, p: str) -> list[str]:
     return sorted(s.getPath().getName() for s in _fs(spark, p).listStatus(_path(spark, p)) if s.isDirectory())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst``; False when ``dst`` already exists."""
-    fs = _fs(spark, src)
-    if fs.exists(_path(spark, dst)):
-        return False
-    fs.mkdirs(_path(spark, dst).getParent())
-    return bool(fs.rename(_path(spark, src), _path(spark, dst)))
+def list_files(spark: SparkSession, p: str) -> list[str]:
+    """Names of the files directly in ``p`` (empty when ``p`` is absent)."""
+    if not exists(spark, p):
+        return []
+    return sorted(s.getPath().getName() for s in _fs(spark, p).listStatus(_path(spark, p)) if s.isFile())
+
+
+def create_once(spark: SparkSession, p: str, text: str) -> bool:
+    """Create a small UTF-8 file; False if it exists.  Of several writers exactly one succeeds.
+
+    Other file systems than the local one must refuse to create a file that exists, as HDFS
+    and object stores with conditional writes do.
+    """
+    fs, path = _fs(spark, p), _path(spark, p)
+    if fs.getScheme() == "file":  # Hadoop's local file system looks first and creates later
+        target = unquote(urlparse(path.toUri().toString()).path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        draft = f"{os.path.dirname(target)}/.{uuid.uuid4().hex}"
+        with open(draft, "x", encoding="utf-8") as f:
+            f.write(text)
+        try:
+            os.link(draft, target)
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.remove(draft)
+    try:
+        out = fs.create(path, False)
+    except Py4JJavaError:
+        if fs.exists(path):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def read_text(spark: SparkSession, p: str) -> str:
+    """The content of a small UTF-8 file."""
+    source = _fs(spark, p).open(_path(spark, p))
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
 
 
 def write_text(spark: SparkSession, p: str, text: str) -> None:
@@ -74,11 +117,6 @@ def committed_attempt(spark: SparkSession, p: str) -> str | None:
     return next((f"{p}/{n}" for n in list_dirs(spark, p) if is_complete(spark, f"{p}/{n}")), None)
 
 
-def staging_dir(root: str) -> str:
-    """A fresh staging location under ``root``."""
-    return f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-
-
 class VersionedTable:
     """A table replaced whole: each write is a new version ``v=NNNNNN``.
 

@@ -10,18 +10,21 @@ and return what they published.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climark.config import STANDARD_DEPARTMENTS
 from climark.operators import annual, approx, cleaning, climate, episodes, geo, indices, quality, stations
 from climark.plans import load, nightly, redelivery, storage
 from climark.session import new_run_dir
-from climark.sources import boundaries, daily_lines, stored_files
+from climark.sources import boundaries, daily_lines
+from climark.sources.deliveries import FileFolder, LineTable, folder_deliveries, logged_deliveries
 from climark.sources.tables import read_table, station_days, table_path
 from climark.streaming import jobs as sjobs
 from climark.streaming import load as sload
-from climark.schema import ANNUAL_KEYS, CLEAN
+from climark.schema import ANNUAL_KEYS, CLEAN, TYPED
 
 # The network's reference site, re-sent with every delivery.
 REFERENCE_STATION = "13999001"
@@ -121,8 +124,9 @@ def departments_to_load(spark: SparkSession, folder: str) -> DataFrame:
 def delivered_file_status(spark: SparkSession, folder: str) -> DataFrame:
     """What a load does with each delivered file, and the rows it takes."""
     lines, files = _lines_and_files(spark, folder)
-    plan = load.plan_load(lines, files, station_days(spark, folder))
-    return plan.select("file_name", "departement", "status", "rows_loaded")
+    job = load.LoadJob(_store(spark, folder, new_run_dir(spark, "delivered_file_status")))
+    judged, _ = job.plan(LineTable(lines), logged_deliveries(files))
+    return load.plan_table(spark, judged, 1).select("file_name", "departement", "status", "rows_loaded")
 
 
 def _store(spark: SparkSession, folder: str, run: str) -> load.TypedStore:
@@ -133,7 +137,7 @@ def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load new department files into the typed table; return the rows appended."""
     run = new_run_dir(spark, "load_daily_files")
     job = load.LoadJob(_store(spark, folder, run), annual_root=f"{run}/annual")
-    return job.appended(job.run(*_lines_and_files(spark, folder)))
+    return job.appended(load.load_logged(job, *_lines_and_files(spark, folder)))
 
 
 def load_stored_files(
@@ -145,11 +149,33 @@ def load_stored_files(
     """
     run = new_run_dir(spark, "load_stored_files")
     job = load.LoadJob(_store(spark, folder, run), annual_root=f"{run}/annual")
+    logged = logged_deliveries(read_table(spark, folder, "delivered_files"))
+    return job.appended(job.run(FileFolder(spark, delivered), logged, departments))
 
-    def read(files: DataFrame) -> DataFrame:
-        return stored_files.stored_lines(spark, delivered, files, f"{run}/lines")
 
-    return job.appended(job.run(read, read_table(spark, folder, "delivered_files"), departments))
+def load_file_folder(
+    spark: SparkSession, folder: str, delivered: str, departments: Iterable[str] | str | None = None
+) -> DataFrame:
+    """Load the department files found in the folder ``delivered``, without a delivery log; return the rows appended.
+
+    ``departments`` are loaded in their order (default: all, ascending); ``standard`` names the usual choice.
+    """
+    run = new_run_dir(spark, "load_file_folder")
+    job = load.LoadJob(_store(spark, folder, run), annual_root=f"{run}/annual")
+    chosen = STANDARD_DEPARTMENTS if departments == "standard" else departments
+    return job.appended(job.run(FileFolder(spark, delivered), folder_deliveries(spark, delivered, chosen)))
+
+
+def concurrent_loads(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:
+    """Run several loads into one typed table at the same time; return the rows they appended together."""
+    run = new_run_dir(spark, "concurrent_loads")
+    lines, files = _lines_and_files(spark, folder)
+    jobs = [load.LoadJob(_store(spark, folder, run)) for _ in range(loads)]
+    with ThreadPoolExecutor(loads) as pool:
+        list(pool.map(lambda job: load.load_logged(job, lines, files), jobs))
+    nightly.refresh_annual(spark, jobs[0].store.read(), f"{run}/annual")
+    added = jobs[0].store.read_deliveries()
+    return added if added is not None else spark.createDataFrame([], TYPED)
 
 
 def append_to_clean_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +183,7 @@ def append_to_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "append_to_clean_table")
     clean = storage.VersionedTable(spark, f"{run}/clean")
     nightly.write_clustered(clean_rows(spark, folder), clean)
-    load.LoadJob(_store(spark, folder, run), clean=clean).run(*_lines_and_files(spark, folder))
+    load.load_logged(load.LoadJob(_store(spark, folder, run), clean=clean), *_lines_and_files(spark, folder))
     return clean.read(CLEAN)
 
 
@@ -185,11 +211,11 @@ class StoppingStore(load.TypedStore):
 
     files_left = 0
 
-    def publish(self, staged: str, key: str) -> bool:
+    def publish(self, place: str, key: str) -> bool:
         if not self.files_left:
             raise LoadStopped(key)
         self.files_left -= 1
-        return super().publish(staged, key)
+        return super().publish(place, key)
 
 
 def rerun_load_after_stop(spark: SparkSession, folder: str, stops: Iterable[int] = (1, 2)) -> DataFrame:
@@ -205,9 +231,9 @@ def rerun_load_after_stop(spark: SparkSession, folder: str, stops: Iterable[int]
         stopping = StoppingStore(spark, store.root, store.base_paths)
         stopping.files_left = n
         with suppress(LoadStopped):
-            load.LoadJob(stopping).run(lines, files)
-    load.LoadJob(store).run(lines, files)
-    load.LoadJob(store).run(lines, files)
+            load.load_logged(load.LoadJob(stopping), lines, files)
+    load.load_logged(load.LoadJob(store), lines, files)
+    load.load_logged(load.LoadJob(store), lines, files)
     return store.read()
 
 
@@ -226,7 +252,7 @@ def load_and_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly refresh: load new files, then clean the whole typed table."""
     run = new_run_dir(spark, "load_and_clean")
     store = _store(spark, folder, run)
-    load.LoadJob(store).run(*_lines_and_files(spark, folder))
+    load.load_logged(load.LoadJob(store), *_lines_and_files(spark, folder))
     return nightly.CleanJob(spark, f"{run}/cleaned").run(store.read(), with_audit=False)
 
 

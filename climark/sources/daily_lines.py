@@ -4,12 +4,13 @@ Each file's header (line 1) is split once per file; data lines are parsed by
 Spark's CSV reader (``from_csv``: ``"`` quoting, doubled quotes inside
 quotes) into positional fields, and every wanted column is bound to the
 position its name has in that file's header.  Files therefore may order,
-add or omit columns freely.  The header table holds one row per file and is
-joined to the lines with a size-checked broadcast.
+add or omit columns freely.  The header table holds one row per file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from climark.functions.dates import parse_date
 from climark.functions.numbers import parse_number
 from climark.functions.text import null_if_missing
 
-CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# The parser takes a new input buffer for each line; by default that is 2 MB.
+CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "1024"}
 
 PARSED_COLUMNS = [
     "file_name", "line_no", "num_poste", "nom_station", "lat", "lon", "altitude", "date",
@@ -98,13 +100,18 @@ def header_width(headers: DataFrame) -> int:
     return int(w or 1)
 
 
-def type_fields(bound: DataFrame) -> DataFrame:
-    """Typed observation columns from bound text fields; ``date`` NULL when invalid."""
+def type_fields(bound: DataFrame, own: Sequence[str] = ()) -> DataFrame:
+    """Typed observation columns from bound text fields; ``date`` NULL when invalid.
+
+    The ``own`` columns are kept as they are.
+    """
     typed = {HEADER_COLUMNS[h]: F.col(f"_raw_{h}") for h in TEXT_HEADERS}
-    typed.update({HEADER_COLUMNS[h]: parse_number(F.col(f"_raw_{h}")) for h in NUMBER_HEADERS})
+    # One expression parses all numbers: written out for each column, the generated code would be too long to compile.
+    bound = bound.withColumn("_numbers", F.transform(F.array(*[f"_raw_{h}" for h in NUMBER_HEADERS]), parse_number))
+    typed.update({HEADER_COLUMNS[h]: F.get("_numbers", F.lit(i)) for i, h in enumerate(NUMBER_HEADERS)})
     date = F.when(F.col("has_date_column"), parse_date(F.col(f"_raw_{DATE_HEADER}")))
     return bound.select(
-        "file_name", "line_no", "line", "has_date_column", "departement",
+        "file_name", "line_no", "line", "has_date_column", "departement", *own,
         date.alias("date"), *[c.alias(n) for n, c in typed.items()],
     ).withColumns({"annee": F.year("date"), "mois": F.month("date")})
 

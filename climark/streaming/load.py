@@ -1,37 +1,34 @@
 """Continuous load of delivered lines as they arrive.
 
-``daily_lines`` is read as a file stream; the delivery log and the stored
-typed rows are static.  Each micro-batch, in ``foreachBatch``:
-
-1. lands its lines once under ``<root>/landing/batch_id=N`` (a replayed
-   batch finds its committed attempt and lands nothing);
-2. counts, for the unpublished files the batch touched, the distinct line
-   numbers landed so far; a file is complete when it holds its declared
-   line count;
-3. judges each complete file by the rules of the batch load (department
-   pending, dated header, values that fit) and publishes the loadable ones
-   into the typed table, each whole, by one directory rename.
-
-Pending departments and the first free id are judged once, before the first
-micro-batch, and recorded under ``<root>/setup``, so restarts keep them.
-New ids start above every stored id and every id already published, and
-rise with ``line_no`` within a file.  A file that never completes never
-loads; a published file is never published again.
+``daily_lines`` is read as a file stream; the delivery log and the stored typed rows are
+static.  Each micro-batch, in ``foreachBatch``:
+
+1. lands its lines once under ``<root>/landing/batch_id=N``, a folder for each file in it (a
+   replayed batch finds its committed attempt and lands nothing);
+2. adds the batch's line counts to those of earlier batches, so that a file is looked at
+   again only when it may be complete;
+3. parses the complete files, judges them by the rules of the batch load and commits the
+   loadable ones to the typed table, each whole.
+
+Pending departments and the largest stored id are judged once, before the first micro-batch,
+and recorded under ``<root>``, so restarts keep them.  A file that never completes never loads;
+a committed file is never loaded again.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from climark.plans import storage
-from climark.plans.load import TypedStore, departments_to_load, file_facts, file_key, file_status, numbered_rows
+from climark.plans.load import LoadJob, TypedStore, file_key, judged, stored_departments
 from climark.schema import TABLE_SCHEMAS, TYPED
-from climark.sources.daily_lines import bound_lines, file_headers, received_files
+from climark.sources.deliveries import LineTable, logged_deliveries
 from climark.streaming.jobs import AVAILABLE_NOW, _trigger
 from climark.streaming.sources import read_stream
 
@@ -44,87 +41,59 @@ class StreamLoad:
     def __init__(self, spark: SparkSession, root: str, files: DataFrame, typed: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files = files
         self.store = TypedStore(spark, f"{self.root}/typed")
+        self.job = LoadJob(self.store)
         self.landing = f"{self.root}/landing"
-        self.setup = f"{self.root}/setup"
-        self._judge_once(typed)
-
-    def _judge_once(self, typed: DataFrame) -> None:
-        self.store.create()
-        if not storage.is_complete(self.spark, f"{self.setup}/pending"):
-            departments_to_load(self.files, typed).coalesce(1).write.mode("overwrite").parquet(
-                f"{self.setup}/pending")
-        if not storage.is_complete(self.spark, f"{self.setup}/max_id"):
-            typed.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("max_id")).coalesce(1).write.mode(
-                "overwrite").parquet(f"{self.setup}/max_id")
-        self.pending = self.spark.read.parquet(f"{self.setup}/pending")
-        self.base_id = int(self.spark.read.parquet(f"{self.setup}/max_id").first()[0])
-
-    def landed(self) -> DataFrame | None:
-        """Every line landed by a committed micro-batch."""
-        paths = [p for p in (storage.committed_attempt(self.spark, f"{self.landing}/{n}") for n in storage.list_dirs(self.spark, self.landing)
-                             if n.startswith("batch_id=")) if p is not None]
-        if not paths:
-            return None
-        return self.spark.read.schema(TABLE_SCHEMAS["daily_lines"]).parquet(*paths).select(*LINE_COLUMNS)
+        self.deliveries = {d.file_name: d for d in logged_deliveries(files) if d.received}
+        setup = f"{self.root}/setup.json"
+        if not storage.exists(spark, setup):
+            taken, top = stored_departments(typed, {d.departement for d in self.deliveries.values()})
+            storage.create_once(spark, setup, json.dumps({"taken": sorted(taken), "top": top}))
+        self.setup = json.loads(storage.read_text(spark, setup))
+        self.counts = {n: self._count(n) for n in storage.list_dirs(spark, self.landing)}
+        for plan in self.store.unfinished():
+            self.job.complete(plan)
+
+    def _landed(self, batches: list[str]) -> DataFrame:
+        """Lines that committed micro-batches have landed."""
+        paths = [storage.committed_attempt(self.spark, f"{self.landing}/{n}") for n in batches]
+        parts = [self.spark.read.schema(TABLE_SCHEMAS["daily_lines"]).parquet(p).select(*LINE_COLUMNS) for p in paths if p]
+        out = self.spark.createDataFrame([], TABLE_SCHEMAS["daily_lines"]) if not parts else parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def _count(self, batch: str) -> Counter[str]:
+        """Lines of each file in one micro-batch, copies included."""
+        return Counter({r.file_name: r["count"] for r in self._landed([batch]).groupBy("file_name").count().collect()})
 
     def appended(self) -> DataFrame:
-        """Rows published so far."""
+        """Rows committed so far."""
         d = self.store.read_deliveries()
         return d if d is not None else self.spark.createDataFrame([], TYPED)
 
-    def _next_id(self) -> int:
-        published = self.store.read_deliveries()
-        top = published.agg(F.max("id")).first()[0] if published is not None else None
-        return max(self.base_id, int(top or 0)) + 1
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one micro-batch and publish the files it completes (``foreachBatch`` callback)."""
-        d = f"{self.landing}/batch_id={batch_id:012d}"
-        if storage.committed_attempt(self.spark, d) is None:
-            batch.select(*LINE_COLUMNS).write.parquet(f"{d}/attempt={uuid.uuid4().hex}")
-        # File names touched by this batch: one row per delivered file at most.
-        touched = {r[0] for r in batch.select("file_name").distinct().collect()}
-        published = self.store.published()
-        todo = {n for n in touched if file_key(n) not in published}
-        if not todo:
-            return
-        self.publish_complete(sorted(todo))
-
-    def publish_complete(self, names: list[str]) -> None:
-        """Publish those of ``names`` that are complete and loadable."""
-        lines = self.landed()
-        if lines is None:
-            return
-        lines = lines.where(F.col("file_name").isin(names))
-        logged = received_files(self.files).where(F.col("file_name").isin(names))
-        bound = bound_lines(lines, self.files)
-        judged = (
-            logged.join(self.pending, "departement", "left")
-            .join(file_facts(bound, file_headers(lines, self.files)), "file_name", "inner")
-            .withColumn("status", file_status())
-            .where("status = 'loaded'")
-        )
-        # One row per complete file: numbering the files is a single small task.
-        before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-        plan = self._record_plan(judged, before)
-        ready = [r.file_name for r in plan.collect()]
-        if not ready:
-            return
-        staged = storage.staging_dir(self.store.root)
-        numbered_rows(bound, plan).write.partitionBy("file_key", "departement").parquet(staged)
-        for name in ready:
-            self.store.publish(staged, file_key(name))
-
-    def _record_plan(self, judged: DataFrame, before) -> DataFrame:
-        """Ids of the files to publish now, written once so staging and publishing agree."""
-        p = f"{self.root}/plans/{uuid.uuid4().hex}"
-        judged.select(
-            "file_name", "status",
-            (F.lit(self._next_id()) + F.coalesce(F.sum("_rows").over(before), F.lit(0))).cast("long").alias("id_start"),
-        ).coalesce(1).write.parquet(p)
-        return self.spark.read.parquet(p)
+        """Land one micro-batch and load the files it completes (``foreachBatch`` callback)."""
+        name = f"batch_id={batch_id:012d}"
+        if storage.committed_attempt(self.spark, f"{self.landing}/{name}") is None:
+            batch.select(*LINE_COLUMNS).write.partitionBy("file_name").parquet(f"{self.landing}/{name}/attempt={uuid.uuid4().hex}")
+        self.counts[name] = self._count(name)
+        landed, published = sum(self.counts.values(), Counter()), self.store.published()
+        ready = [
+            f for f in sorted(self.counts[name]) if f in self.deliveries and file_key(f) not in published
+            and self.deliveries[f].departement not in self.setup["taken"] and landed[f] >= (self.deliveries[f].declared_lines or 0)
+        ]
+        if ready:
+            self.load_complete(ready)
+
+    def load_complete(self, names: list[str]) -> None:
+        """Load those of ``names`` that hold all their lines and have no fault."""
+        holding = [n for n, counts in self.counts.items() if any(counts[f] for f in names)]
+        deliveries = [self.deliveries[n] for n in names]
+        facts = LineTable(self._landed(holding)).stage(deliveries, f"{self.store.root}/parsed/{uuid.uuid4().hex}")
+        files = [f for f in judged(deliveries, set(), facts) if f["status"] == "loaded"]
+        if files:
+            self.job.complete(self.store.record({"files": files}, self.setup["top"]))
 
 
 def start_load(

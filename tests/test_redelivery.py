@@ -1,14 +1,11 @@
-"""Stored files, redelivered departments and additions to a clean table, on readings made up for the tests."""
+"""Redelivered departments and additions to a clean table, on readings made up for the tests."""
 
 import datetime as dt
-import gzip
-import os
 
-from climark.plans.load import LoadJob, TypedStore
+from climark.plans.load import LoadJob, TypedStore, load_logged
 from climark.plans.redelivery import redelivered_rows, redelivery_changes, replace_departments
 from climark.plans.storage import VersionedTable
 from climark.schema import CLEAN, CLEAN_COLUMNS, TYPED, TYPED_COLUMNS
-from climark.sources.stored_files import stored_lines
 
 HEADER = "NUM_POSTE;NOM_USUEL;LAT;LON;ALTI;AAAAMMJJ;RR;TN;TX;TM"
 
@@ -37,27 +34,6 @@ def _typed(spark, rows):
     return spark.createDataFrame([tuple(v.values()) for v in values], TYPED)
 
 
-def test_stored_files_are_numbered_across_blocks_and_broken_archives_fall_short(spark, scratch):
-    lines = [f"line {n} é" for n in range(3000)]
-    with open(f"{scratch}/Q 21[a].csv", "w", encoding="utf-8") as f:
-        f.write("\n".join(lines))
-    packed = gzip.compress("\n".join(f"{n} {hash(n * 7919) % 99991}" for n in range(20000)).encode())
-    for name, data in (("Q_22.csv.gz", packed), ("Q_23.csv.gz", packed[: len(packed) // 2])):
-        with open(f"{scratch}/{name}", "wb") as f:
-            f.write(data)
-    files = _files(spark, [("Q 21[a].csv", "21", 3000), ("Q_22.csv.gz", "22", 20000), ("Q_23.csv.gz", "23", 20000), ("Q_24.csv", "24", 5)])
-    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    try:
-        found = stored_lines(spark, scratch, files, f"{scratch}/staged").collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    assert [r.line for r in sorted((r for r in found if r.file_name == "Q 21[a].csv"), key=lambda r: r.line_no)] == lines
-    numbers = {name: sorted(r.line_no for r in found if r.file_name == name) for name in ("Q_22.csv.gz", "Q_23.csv.gz")}
-    assert numbers["Q_22.csv.gz"] == list(range(1, 20001)) and len(numbers["Q_23.csv.gz"]) < 20000
-    assert {r.file_name for r in found} <= set(os.listdir(scratch))
-
-
 def test_only_whole_redeliveries_replace_stored_rows(spark, scratch):
     typed = _typed(spark, [(1, "21000001", 1, 4.0), (2, "21000001", 2, 5.0), (3, "22000001", 1, 6.0), (4, "21000001", 1, 9.0)])
     lines = _lines(spark, {
@@ -82,6 +58,6 @@ def test_loaded_rows_join_the_clean_table_once(spark, scratch):
     store = TypedStore(spark, f"{scratch}/store")
     lines, files = _lines(spark, {"b": ["22000001; b ;47;5;200;20200101;1;2;3;4"]}), _files(spark, [("b", "22", 2)])
     for _ in range(2):
-        LoadJob(store, clean=clean).run(lines, files)
+        load_logged(LoadJob(store, clean=clean), lines, files)
         found = sorted((r.num_poste, r.data_quality) for r in clean.read(CLEAN).collect())
         assert found == [("21000001", "complete"), ("22000001", "partial")]
