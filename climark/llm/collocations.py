@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +22,8 @@ from climark.llm.word_hashes import FOLDED_VALUES, mix, span_hashes
 
 # The bitmap takes 16 MB, however large the collection is.
 BITMAP_BITS = 27
-# Different windows that a task gathers before it sends them on.
-GATHERED = 1_000_000
+# Windows whose hashes a task gathers before it counts them.
+COUNTED_AT_ONCE = 3_000_000
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 SEPARATORS = BREAKS | np.isin(np.arange(256), [32, 9])
 FOLDED = np.arange(256, dtype=np.uint8)
@@ -62,54 +61,68 @@ class Words:
         at = np.flatnonzero((reach >= size - 1) & (self.room >= size))
         return at if size == 1 else at[reach[at + 1] >= size - 1]
 
-    def reach(self, known: list[Broadcast], longest: int) -> np.ndarray:
-        """Words of the longest phrase that starts at each word and may be frequent."""
+    def reach(self, bitmap: np.ndarray, known: int, longest: int) -> np.ndarray:
+        """Words of the longest phrase that starts at each word and may be frequent.
+
+        The bitmap tells it for phrases of up to ``known`` words.
+        """
         reach = np.zeros(len(self.first), np.int8)
         for size in range(1, longest + 1):
             at = self.extended(reach, size)
-            if size <= len(known):
+            if size <= known:
                 cells = (self.keys(at, size) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                at = at[(known[size - 1].value[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)]
+                at = at[(bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)]
             reach[at] = size
         return reach
 
-    def column(self, at: np.ndarray, present: np.ndarray) -> pa.Array:
-        """The given words as strings; those not ``present`` are empty."""
-        at = np.minimum(at, len(self.first) - 1)
-        sizes = np.where(present, self.last[at] - self.first[at], 0)
-        ends = np.cumsum(sizes)
-        places = np.repeat(self.first[at] - (ends - sizes), sizes) + np.arange(sizes.sum())
-        offsets = np.concatenate(([0], ends)).astype(np.int32)
-        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.data[places])))
+    def phrases(self, at: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """Phrases of the given sizes at the given words, each word followed by a space."""
+        ends = np.cumsum(sizes, dtype=np.int64)
+        words = np.repeat(at - (ends - sizes), sizes) + np.arange(sizes.sum())
+        letters = self.last[words] - self.first[words] + 1
+        word_ends = np.cumsum(letters)
+        places = np.repeat(self.first[words] - (word_ends - letters), letters) + np.arange(letters.sum())
+        text = np.append(self.data, np.uint8(32))[places]
+        text[word_ends - 1] = 32
+        offsets = np.concatenate(([0], np.append(0, word_ends)[ends])).astype(np.int32)
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(text))
 
 
-def _bitmap(docs: DataFrame, size: int, known: list[Broadcast], least: int) -> np.ndarray:
-    """Cells of all phrases of ``size`` words that occur at least ``least`` times."""
+def _frequent(docs: DataFrame, sizes: range, bitmap: np.ndarray, least: int) -> np.ndarray:
+    """Cells of all phrases of ``sizes`` words that occur at least ``least`` times.
 
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, places = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(places, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+    The bitmap holds those of all shorter phrases.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-        send = lambda: pa.RecordBatch.from_arrays([pa.array(x) for x in (lambda k, n: (k.view(np.int64), n))(*summed(parts))], names=["key", "n"])
+        waiting: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
         for batch in chunks(batches):
-            words = Words(batch, size)
-            parts.append(np.unique(words.keys(words.extended(words.reach(known, size - 1), size), size), return_counts=True))
-            if sum(len(k) for k, _ in parts) > GATHERED:
-                yield send()
-                parts = []
-        if parts:
-            yield send()
+            words = Words(batch, sizes[-1])
+            reach = words.reach(known.value, sizes[0] - 1, sizes[0] - 1)
+            for size in sizes:
+                at = words.extended(reach, size)
+                waiting.append(words.keys(at, size))
+                reach[at] = size
+            if sum(map(len, waiting)) > COUNTED_AT_ONCE:
+                yield counted()
+                waiting.clear()
+        if waiting:
+            yield counted()
 
     frequent = docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     cell = F.shiftrightunsigned("key", 64 - BITMAP_BITS) + 1
     blocks = frequent.groupBy(F.bitmap_bucket_number(cell).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
-    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    found = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
     for row in blocks.toLocalIterator():
         bits = np.frombuffer(row.bits, np.uint8)
-        bitmap[(row.block - 1) * len(bits) : row.block * len(bits)] = bits
-    return bitmap
+        found[(row.block - 1) * len(bits) : row.block * len(bits)] = bits
+    return found
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -117,40 +130,32 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     The phrase of no words (size 0) has the count of all words of its language.
     """
-    columns = [f"w{i}" for i in range(1, longest + 1)]
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known: list[Broadcast] = []
-    for size in range(1, longest):
-        known.append(docs.sparkSession.sparkContext.broadcast(_bitmap(docs, size, known, least)))
-
-    def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        table = pa.concat_tables(parts).group_by(["lang", *columns]).aggregate([("n", "sum")])
-        return table.rename_columns([c.removesuffix("_sum") for c in table.column_names]).select(["lang", *columns, "n"]).combine_chunks().to_batches()
+    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    # Single words and pairs are counted in one pass over the texts.
+    for sizes in (range(1, min(3, longest)), *(range(n, n + 1) for n in range(3, longest))):
+        bitmap = bitmap | _frequent(docs, sizes, bitmap, least)
+    known = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[pa.Table] = []
         for batch in chunks(batches):
             words = Words(batch, longest)
             if not len(words.first):
                 continue
-            reach = words.reach(known, longest)
+            reach = words.reach(known.value, longest - 1, longest)
             keys = words.salt.copy()
             for size in range(1, longest + 1):
                 at = np.flatnonzero(reach == size)
                 keys[at] = words.keys(at, size)
             _, at, n = np.unique(keys, return_index=True, return_counts=True)
-            own = {f"w{i + 1}": words.column(at + i, reach[at] > i) for i in range(longest)}
             lang = words.langs.dictionary.take(words.langs.indices.take(pa.array(words.text[at])))
-            parts.append(pa.table({"lang": lang, **own, "n": n}))
-            if sum(map(len, parts)) > GATHERED:
-                yield from merged(parts)
-                parts = []
-        if parts:
-            yield from merged(parts)
-
-    schema = ", ".join(f"{c} string" for c in ["lang", *columns]) + ", n bigint"
-    rolled = docs.mapInArrow(windows, schema).rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("rolled"))
-    # Padding is no word: a phrase is whole if its last column holds one.
+            yield pa.RecordBatch.from_arrays([lang, words.phrases(at, reach[at]), pa.array(n)], names=["lang", "window", "n"])
+
+    counted = docs.mapInArrow(windows, "lang string, window string, n bigint").groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    # Columns beyond a window's last word are padded with empty ones.
+    columns = [f"w{i}" for i in range(1, longest + 1)]
+    lead = [F.coalesce(F.get(F.split("window", " "), F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(columns)]
+    rolled = counted.select("lang", *lead, "n").rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("rolled"))
     size = F.lit(longest) - F.bit_count("rolled")
     return (
         rolled.where("lang IS NOT NULL").withColumn("size", size.cast("int"))
