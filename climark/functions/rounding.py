@@ -54,25 +54,23 @@ def rounded_mean(total: Column, count: Column, digits: int) -> Column:
     return F.when(count > 0, F.signum(k) * q / (10**digits))
 
 
-def _all_exact(c: Column, exact: Column, rough: Column, digits: int) -> Column:
-    """``exact``, or ``rough`` rounded as a double when some value is too large for exact sums."""
-    return F.when(F.max(F.abs(c) >= LARGEST_EXACT), F.round(rough, digits)).otherwise(exact)
+def any_parts(c: Column) -> dict[str, Column]:
+    """Aggregates from which :func:`mean_of_parts` and :func:`sum_of_parts` follow, for values not yet checked for range.
 
+    Values of 10^7 or more, infinity included, do not fit exact sums: ``large`` tells that there is one.
+    """
+    return {"exact": exact_sum(F.when(F.abs(c) < LARGEST_EXACT, c)), "rough": F.sum(c), "n": F.count(c), "large": F.max(F.abs(c) >= LARGEST_EXACT)}
 
-def any_rounded_mean(c: Column, digits: int) -> Column:
-    """Aggregate: rounded mean of ``c``, for values not yet checked for range.
 
-    Exact unless the group holds a value of 10^7 or more, infinity included; then the
-    mean of the doubles is rounded.
-    """
-    total = exact_sum(F.when(F.abs(c) < LARGEST_EXACT, c))
-    return _all_exact(c, rounded_mean(total, F.count(c), digits), F.avg(c), digits)
+def mean_of_parts(parts: dict[str, Column], digits: int) -> Column:
+    """Rounded mean: exact, or that of the doubles if some value is too large for exact sums."""
+    rough = F.round(F.try_divide(parts["rough"], parts["n"]), digits)
+    return F.when(parts["large"], rough).otherwise(rounded_mean(parts["exact"], parts["n"], digits))
 
 
-def any_rounded_sum(c: Column, digits: int) -> Column:
-    """Aggregate: rounded sum of ``c``, under the same rule as :func:`any_rounded_mean`."""
-    total = exact_sum(F.when(F.abs(c) < LARGEST_EXACT, c))
-    return _all_exact(c, rounded_sum(total, digits), F.sum(c), digits)
+def sum_of_parts(parts: dict[str, Column], digits: int) -> Column:
+    """Rounded sum, under the same rule as :func:`mean_of_parts`."""
+    return F.when(parts["large"], F.round(parts["rough"], digits)).otherwise(rounded_sum(parts["exact"], digits))
 
 
 def _sql_unscaled_sum(x: str) -> str:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climark.functions.rounding import (
-    any_rounded_mean,
-    any_rounded_sum,
+    any_parts,
+    mean_of_parts,
     sql_rounded_mean,
     sql_rounded_sum,
+    sum_of_parts,
 )
 from climark.operators.cleaning import CLEAN_ROWS_CTE
 from climark.schema import ANNUAL_KEYS
@@ -22,6 +23,35 @@ _MEANS = {
 }
 
 
+_PARTS = [*_MEANS.values(), "precipitation"]
+
+
+def annual_parts(df: DataFrame) -> DataFrame:
+    """Partial sums of the annual summary, which those of other rows can be added to."""
+    return df.where(F.col("temp_moyenne").isNotNull()).groupBy(*ANNUAL_KEYS).agg(
+        F.sum("altitude").alias("altitude_sum"), F.count("altitude").alias("altitude_n"),
+        *[part.alias(f"{c}_{name}") for c in _PARTS for name, part in any_parts(F.col(c)).items()],
+        F.count_if(F.col("temp_min") < 0).alias("jours_gel"),
+    )
+
+
+def merge_annual_parts(parts: DataFrame) -> DataFrame:
+    """One row of partial sums for each station and year, from several tables of them."""
+    keep = [c for c in parts.columns if c not in ANNUAL_KEYS]
+    return parts.groupBy(*ANNUAL_KEYS).agg(*[(F.max(c) if c.endswith("_large") else F.sum(c)).alias(c) for c in keep])
+
+
+def summarise_annual_parts(parts: DataFrame) -> DataFrame:
+    """The annual summary of merged partial sums."""
+    part = lambda c: {name: F.col(f"{c}_{name}") for name in ("exact", "rough", "n", "large")}
+    return parts.select(
+        "num_poste", "nom_station", "lat", "lon", F.try_divide("altitude_sum", "altitude_n").alias("altitude"), "annee",
+        *[mean_of_parts(part(_MEANS[out]), 2).alias(out) for out in ("temp_moy_annuelle", "temp_max_annuelle", "temp_min_annuelle")],
+        sum_of_parts(part("precipitation"), 1).alias("precipitations_totales"),
+        mean_of_parts(part("vent_moyen"), 2).alias("vent_moyen_annuel"), F.col("jours_gel").cast("long").alias("jours_gel"),
+    )
+
+
 def annual_summary(df: DataFrame) -> DataFrame:
     """Yearly means, rain total and frost days per station, name, position and year.
 
@@ -31,16 +61,7 @@ def annual_summary(df: DataFrame) -> DataFrame:
     ``jours_gel`` counts days with ``temp_min < 0``.  Works on typed or
     cleaned rows alike.
     """
-    return df.where(F.col("temp_moyenne").isNotNull()).groupBy(*ANNUAL_KEYS).agg(
-        F.avg("altitude").alias("altitude"),
-        *[any_rounded_mean(F.col(source), 2).alias(out) for out, source in _MEANS.items()],
-        any_rounded_sum(F.col("precipitation"), 1).alias("precipitations_totales"),
-        F.count_if(F.col("temp_min") < 0).cast("long").alias("jours_gel"),
-    ).select(
-        "num_poste", "nom_station", "lat", "lon", "altitude", "annee",
-        "temp_moy_annuelle", "temp_max_annuelle", "temp_min_annuelle",
-        "precipitations_totales", "vent_moyen_annuel", "jours_gel",
-    )
+    return summarise_annual_parts(annual_parts(df))
 
 
 def _annual_summary_sql(source: str) -> str:

@@ -11,7 +11,7 @@ commit to it.  A load:
    thereby reserves the ids of all its rows;
 4. writes the rows with their ids, then commits file by file.  A commit is one small file that
    names the delivery's data files.  Rows count from then on, and data that no commit names is never read;
-5. refreshes the annual summary over the whole typed table.
+5. adds the new rows to the annual summary (:mod:`climark.plans.annual_table`).
 
 A restart completes recorded plans before it makes its own, so pending departments and ids stay
 those of the first attempt, and a file is never committed twice.  Loads may run at the same
@@ -20,9 +20,6 @@ time: each file is committed by exactly one of them.
 
 from __future__ import annotations
 
-import hashlib
-import json
-import re
 import uuid
 from collections.abc import Iterable
 
@@ -30,95 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climark.operators.annual import annual_summary
 from climark.operators.cleaning import ensure_quality_column
 from climark.plans import storage
+from climark.plans.annual_table import refresh_annual_table
+from climark.plans.typed_store import TypedStore, file_key
 from climark.schema import CLEAN_COLUMNS, TYPED, TYPED_COLUMNS
 from climark.sources.deliveries import Delivery, FileFacts, FileFolder, LineTable, logged_deliveries
 
 PLAN_SCHEMA = "file_order int, file_name string, departement string, status string, rows_loaded bigint, id_start bigint"
 
 
-def file_key(name: str) -> str:
-    """Directory-safe key of a delivered file name; different names have different keys."""
-    return re.sub(r"[^A-Za-z0-9._-]", "_", name) + "-" + hashlib.sha256(name.encode()).hexdigest()[:32]
-
-
-class TypedStore:
-    """The typed observation table: stored rows plus committed deliveries."""
-
-    def __init__(self, spark: SparkSession, root: str, base_paths: list[str] | tuple[str, ...] = ()):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.base_paths = list(base_paths)
-        self.commits = f"{self.root}/commits"
-        self.plans = f"{self.root}/plans"
-
-    def published(self) -> set[str]:
-        """Keys of the delivered files already in the table."""
-        return set(storage.list_files(self.spark, self.commits))
-
-    def read_deliveries(self, keys: set[str] | None = None) -> DataFrame | None:
-        """Committed delivery rows, optionally of some files only."""
-        have = self.published() if keys is None else self.published() & set(keys)
-        files = [f for k in sorted(have) for f in json.loads(storage.read_text(self.spark, f"{self.commits}/{k}"))]
-        if not files:
-            return None
-        rows = self.spark.read.schema(TYPED).option("basePath", f"{self.root}/data").parquet(*(f"{self.root}/{f}" for f in files))
-        return rows.select(*TYPED_COLUMNS)
-
-    def read(self) -> DataFrame:
-        """The whole typed table."""
-        parts = [self.spark.read.schema(TYPED).parquet(p).select(*TYPED_COLUMNS) for p in self.base_paths]
-        d = self.read_deliveries()
-        if d is not None:
-            parts.append(d)
-        if not parts:
-            return self.spark.createDataFrame([], TYPED)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def write(self, rows: DataFrame) -> str:
-        """Write rows with their ``file_key`` where no reader looks yet; returns the place for :meth:`publish`."""
-        place = f"data/load={uuid.uuid4().hex}"
-        rows.write.partitionBy("file_key", "departement").parquet(f"{self.root}/{place}")
-        return place
-
-    def publish(self, place: str, key: str) -> bool:
-        """Commit the rows of one delivered file; False if another load has done so.
-
-        The commit names every data file, so a folder that is incomplete, or was copied in part, adds nothing.
-        """
-        own = f"{place}/file_key={key}"
-        parts = [f"{own}/{d}/{f}" for d in storage.list_dirs(self.spark, f"{self.root}/{own}") for f in storage.list_files(self.spark, f"{self.root}/{own}/{d}") if f.endswith(".parquet")]
-        return storage.create_once(self.spark, f"{self.commits}/{key}", json.dumps(parts))
-
-    def recorded(self) -> list[dict]:
-        """Plans of all loads so far, in the order of their ids."""
-        names = [n for n in storage.list_files(self.spark, self.plans) if n.endswith(".json")]
-        return [json.loads(storage.read_text(self.spark, f"{self.plans}/{n}")) for n in names]
-
-    def record(self, plan: dict, above: int) -> dict:
-        """Record a plan whose ids begin above ``above`` and above those of every earlier plan."""
-        while True:
-            earlier = self.recorded()
-            first = max([above, *(p["last_id"] for p in earlier)]) + 1
-            numbered = plan | {"number": len(earlier) + 1, "first_id": first, "last_id": first + sum(f["rows"] for f in plan["files"]) - 1}
-            if storage.create_once(self.spark, f"{self.plans}/{numbered['number']:08d}.json", json.dumps(numbered)):
-                return numbered
-
-    def unfinished(self) -> list[dict]:
-        """Recorded plans with files that are not committed yet."""
-        done = set(storage.list_files(self.spark, self.plans))
-        return [p for p in self.recorded() if f"{p['number']:08d}.done" not in done]
-
-    def finish(self, plan: dict) -> None:
-        """Note that all of a plan is done."""
-        storage.create_once(self.spark, f"{self.plans}/{plan['number']:08d}.done", "")
-
-
 def departments_to_load(files: DataFrame, typed: DataFrame) -> DataFrame:
     """Each delivered department and whether it still needs loading.
 
@@ -251,7 +169,7 @@ class LoadJob:
             first = recorded["first_id"]
             self.complete(recorded)
         if self.annual_root is not None:
-            storage.VersionedTable(self.spark, self.annual_root).write(annual_summary(self.store.read()))
+            refresh_annual_table(self.store, self.annual_root)
         earlier = {f["name"] for p in resumed for f in p["files"] if f["status"] == "loaded"}
         table = plan_table(self.spark, files, first)
         if not earlier:

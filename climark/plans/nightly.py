@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climark.config import DEFAULT_BOUNDS
-from climark.operators import climate, geo
+from climark.operators import climate
 from climark.operators.annual import annual_summary
 from climark.operators.cleaning import cleaning_audit, correct_observations, correction_counts, first_observations
+from climark.operators.dashboard import dashboard_charts, dashboard_cube
 from climark.operators.quality import quality_report
 from climark.plans import storage
 from climark.schema import ANNUAL, CLEAN, REPORT, TYPED
@@ -119,31 +120,6 @@ def write_quarantine(spark: SparkSession, rejected: DataFrame, root: str) -> Dat
     return spark.read.parquet(table.current_path())
 
 
-def dashboard_charts(
-    rows: DataFrame, lookup: DataFrame, boundaries: DataFrame
-) -> dict[str, DataFrame]:
-    """The seventeen chart datasets over one dashboard input."""
-    return {
-        "temperature_trend": climate.yearly_mean_temperature(rows),
-        "station_temperatures": climate.station_mean_temperature(rows),
-        "annual_precipitation": climate.yearly_precipitation(rows),
-        "max_temperature_records": climate.yearly_max_temperature(rows),
-        "summer_heat": climate.summer_heat_by_station(rows),
-        "warmest_cities": climate.warmest_stations(rows),
-        "city_temperature_series": climate.station_name_temperature_series(rows),
-        "department_choropleth": geo.department_choropleth(rows, boundaries),
-        "region_choropleth": geo.region_choropleth(rows, lookup, boundaries),
-        "frost_days": climate.frost_days_per_year(rows),
-        "wind_trend": climate.yearly_mean_wind(rows),
-        "hot_days": climate.hot_days_per_year(rows),
-        "monthly_heatmap": climate.monthly_temperature_heatmap(rows),
-        "hottest_years": climate.hottest_years(rows),
-        "precipitation_extremes": climate.precipitation_extremes(rows),
-        "wettest_cities": climate.wettest_stations(rows),
-        "monthly_precipitation": climate.monthly_precipitation(rows),
-    }
-
-
 def publish_dashboard(
     spark: SparkSession,
     clean: DataFrame,
@@ -154,10 +130,11 @@ def publish_dashboard(
 ) -> DataFrame:
     """Publish one dataset per chart for a year set; return ``(chart, path, rows)``.
 
-    ``clean`` should be a stored clean table, so each chart's filters reach
-    its scan; every chart is a small aggregate written as its own version.
+    The daily rows are read once, into a cube of monthly sums that is stored
+    beside the charts.  Every chart is a small aggregate of it, written as its own version.
     """
-    rows = climate.lowland(clean, years)
+    sums = storage.VersionedTable(spark, f"{root.rstrip('/')}/cube")
+    cube = spark.read.parquet(sums.write(dashboard_cube(climate.lowland(clean, years))))
 
     def publish(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         chart, df = item
@@ -165,8 +142,8 @@ def publish_dashboard(
         path = table.write(df)
         return chart, path, spark.read.parquet(path).count()
 
-    # Chart jobs are independent and each is small after its scan: submitting
-    # a few at once keeps the cluster busy between one job's stages.
+    # Chart jobs are independent and small: submitting a few at once keeps the
+    # cluster busy between one job's stages.
     with ThreadPoolExecutor(max_workers=CHART_JOBS) as pool:
-        index = list(pool.map(publish, dashboard_charts(rows, lookup, boundaries).items()))
+        index = list(pool.map(publish, dashboard_charts(cube, lookup, boundaries).items()))
     return spark.createDataFrame(index, "chart string, path string, rows long")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from climark.config import STANDARD_DEPARTMENTS
 from climark.operators import annual, approx, cleaning, climate, episodes, geo, indices, quality, stations
 from climark.plans import load, nightly, redelivery, storage
+from climark.plans.annual_table import refresh_annual_table
+from climark.plans.typed_store import TypedStore
 from climark.session import new_run_dir
 from climark.sources import boundaries, daily_lines
 from climark.sources.deliveries import FileFolder, LineTable, folder_deliveries, logged_deliveries
@@ -129,8 +131,8 @@ def delivered_file_status(spark: SparkSession, folder: str) -> DataFrame:
     return load.plan_table(spark, judged, 1).select("file_name", "departement", "status", "rows_loaded")
 
 
-def _store(spark: SparkSession, folder: str, run: str) -> load.TypedStore:
-    return load.TypedStore(spark, f"{run}/typed", [table_path(folder, "station_days")])
+def _store(spark: SparkSession, folder: str, run: str) -> TypedStore:
+    return TypedStore(spark, f"{run}/typed", [table_path(folder, "station_days")])
 
 
 def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +175,7 @@ def concurrent_loads(spark: SparkSession, folder: str, loads: int = 2) -> DataFr
     jobs = [load.LoadJob(_store(spark, folder, run)) for _ in range(loads)]
     with ThreadPoolExecutor(loads) as pool:
         list(pool.map(lambda job: load.load_logged(job, lines, files), jobs))
-    nightly.refresh_annual(spark, jobs[0].store.read(), f"{run}/annual")
+    refresh_annual_table(jobs[0].store, f"{run}/annual")
     added = jobs[0].store.read_deliveries()
     return added if added is not None else spark.createDataFrame([], TYPED)
 
@@ -206,7 +208,7 @@ class LoadStopped(Exception):
     """A load was interrupted between two files."""
 
 
-class StoppingStore(load.TypedStore):
+class StoppingStore(TypedStore):
     """A typed table that interrupts its load once ``files_left`` files are published."""
 
     files_left = 0

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from climark.plans import storage
-from climark.plans.load import LoadJob, TypedStore, file_key, judged, stored_departments
+from climark.plans.load import LoadJob, judged, stored_departments
+from climark.plans.typed_store import TypedStore, file_key
 from climark.schema import TABLE_SCHEMAS, TYPED
 from climark.sources.deliveries import LineTable, logged_deliveries
 from climark.streaming.jobs import AVAILABLE_NOW, _trigger

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import math
 import shutil
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +12,9 @@ import pytest
 
 from climark.operators.annual import annual_summary
 from climark.plans import storage
-from climark.plans.load import LoadJob, TypedStore, file_key, load_logged
+from climark.plans.annual_table import refresh_annual_table
+from climark.plans.load import LoadJob, load_logged
+from climark.plans.typed_store import TypedStore, file_key
 from climark.sources.deliveries import Delivery, FileFolder, LineTable, folder_deliveries, logged_deliveries
 
 HEADER = "NUM_POSTE;NOM_USUEL;LAT;LON;ALTI;AAAAMMJJ;RR;TN;TX;TM"
@@ -172,3 +175,15 @@ def test_a_stopped_load_is_completed_before_a_new_choice(spark, scratch):
     status = {r.file_name: r.status for r in load_logged(job, lines, files, ["22", "23"]).collect()}
     assert status == {"22": "loaded", "23": "loaded"}
     assert sorted((r.id, r.departement) for r in store.read().collect()) == [(i, str(21 + (i - 1) // 20)) for i in range(1, 61)]
+
+
+def test_the_annual_summary_grows_by_new_rows_only(spark, scratch):
+    lines, files = _delivery(spark, ["21", "22", "23"])
+    store, root = TypedStore(spark, f"{scratch}/store"), f"{scratch}/annual"
+    job = LoadJob(store, annual_root=root)
+    for chosen in (["21"], ["22", "23"], ["23"]):
+        load_logged(job, lines, files, chosen)
+    covered = [json.loads(storage.read_text(spark, f"{root}/sums/{n}"))["covers"] for n in storage.list_files(spark, f"{root}/sums")]
+    assert covered == [sorted([file_key("21"), "stored rows"]), sorted([file_key("22"), file_key("23")])]
+    kept, rebuilt = (sorted(map(tuple, rows.collect())) for rows in (refresh_annual_table(store, root), annual_summary(store.read())))
+    assert len(kept) == 3 and all(a == b or math.isclose(a, b) for x, y in zip(kept, rebuilt) for a, b in zip(x, y))

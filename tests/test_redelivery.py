@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from climark.plans.load import LoadJob, TypedStore, load_logged
+from climark.plans.load import LoadJob, load_logged
 from climark.plans.redelivery import redelivered_rows, redelivery_changes, replace_departments
 from climark.plans.storage import VersionedTable
+from climark.plans.typed_store import TypedStore
 from climark.schema import CLEAN, CLEAN_COLUMNS, TYPED, TYPED_COLUMNS
 
 HEADER = "NUM_POSTE;NOM_USUEL;LAT;LON;ALTI;AAAAMMJJ;RR;TN;TX;TM"
