@@ -34,13 +34,25 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 WHITE_SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+# Columns that a cell spans at most.
+WIDEST_SPAN = 1000
+
+
 class Element:
-    """A node of the tree: its tag, attributes, and children in order (elements and texts)."""
+    """A node of the tree: its tag, attributes, and children in order (elements and texts).
+
+    ``shown`` is the text of a table cell or caption, once it is rendered.
+    """
 
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "shown")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.attributes, self.children, self.shown = tag, attributes, [], ""
+
+    def number(self, name: str, default: int) -> int:
+        """The value of a numeric attribute."""
+        digits = re.match(r"\s*(-?[0-9]{1,9})", self.attributes.get(name) or "")
+        return int(digits[1]) if digits else default
 
     def visible(self) -> bool:
         a = self.attributes
@@ -78,6 +90,11 @@ class TreeBuilder(HTMLParser):
         if tag not in VOID:
             self.open.append(element)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as the comment that browsers take it for, whatever it holds."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
@@ -116,8 +133,8 @@ class Layout:
         return "\n".join(self.lines)
 
 
-def _table_parts(table: Element) -> tuple[list[str], list[list[str]], list[tuple[Element | str, Element]]]:
-    """Captions of a table, texts of its cells row by row, and all that stands beside cells, with its parent.
+def _table_parts(table: Element) -> tuple[list[str], list[list[tuple[str, int]]], list[tuple[Element | str, Element]]]:
+    """Captions of a table, texts of its cells and the columns they span row by row, and all that stands beside cells, with its parent.
 
     Cells are found through any elements around them, but not in tables inside; those without a row share one.
     """
@@ -150,9 +167,9 @@ def _table_parts(table: Element) -> tuple[list[str], list[list[str]], list[tuple
         elif not node.visible():
             continue
         elif node.tag == "caption":
-            captions.append(render(node))
+            captions.append(node.shown)
         elif node.tag in ("td", "th"):
-            rows[-1].append(render(node))
+            rows[-1].append((node.shown, min(max(1, node.number("colspan", 1)), WIDEST_SPAN)))
         elif id(node) in holders:
             if node.tag in ("tr", "thead", "tbody", "tfoot"):
                 rows.append([])
@@ -163,17 +180,24 @@ def _table_parts(table: Element) -> tuple[list[str], list[list[str]], list[tuple
     return captions, [row for row in rows if row], beside
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
+def _aligned(rows: list[list[tuple[str, int]]]) -> list[str]:
     """Lines of a table with columns of even width; a cell of several lines takes as many."""
     widths: dict[int, int] = {}
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max([widths.get(i, 0), *map(len, cell.split("\n"))])
+        at = 0
+        for cell, span in row:
+            if span == 1:
+                widths[at] = max([widths.get(at, 0), *map(len, cell.split("\n"))])
+            at += span
     lines = []
     for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for n in range(max(map(len, cells))):
-            parts = [(c[n] if n < len(c) else "").ljust(widths[i]) for i, c in enumerate(cells)]
+        cells = [(cell.split("\n"), span) for cell, span in row]
+        for n in range(max(len(c) for c, _ in cells)):
+            parts, at = [], 0
+            for c, span in cells:
+                width = sum(widths.get(i, 0) for i in range(at, at + span)) + 3 * (span - 1)
+                parts.append((c[n] if n < len(c) else "").ljust(width))
+                at += span
             lines.append(" | ".join(parts).rstrip())
     return lines
 
@@ -182,12 +206,13 @@ def render(root: Element) -> str:
     """Visible text under an element."""
     out = Layout()
     # Elements are entered and left from a list of steps, so nesting of any depth is fine.
-    steps: list[tuple[str, Element | str, object]] = [("enter", child, root) for child in reversed(root.children)]
+    # The last part tells whether white space counts, as everywhere within ``pre``.
+    steps: list[tuple[str, Element | str, Element, bool]] = [("enter", child, root, root.tag == "pre") for child in reversed(root.children)]
     counters: dict[int, int] = {}
     while steps:
-        step, node, parent = steps.pop()
+        step, node, parent, exact = steps.pop()
         if isinstance(node, str):
-            if parent.tag == "pre":
+            if exact:
                 out.line += node
             else:
                 out.text(node)
@@ -206,7 +231,7 @@ def render(root: Element) -> str:
         if node.tag in BLOCKS:
             if not (node.tag not in ("li",) and re.fullmatch(r"(?:- |\d+\. )", out.line)):
                 out.block(node.tag in SPACED and parent.tag != "li")
-            steps.append(("leave", node, parent))
+            steps.append(("leave", node, parent, exact))
         if node.tag == "table":
             captions, rows, beside = _table_parts(node)
             for line in [*captions, *_aligned(rows)]:
@@ -214,12 +239,12 @@ def render(root: Element) -> str:
                 out.block(False)
             # What a broken page puts between cells is shown before the next block.
             for child, parent in reversed(beside):
-                steps += [("enter", " ", node), ("enter", child, parent)]
+                steps += [("enter", " ", node, False), ("enter", child, parent, exact)]
             continue
         if node.tag == "li":
-            counters[id(parent)] = counters.get(id(parent), 0) + 1
+            counters[id(parent)] = node.number("value", counters.get(id(parent), parent.number("start", 1) - 1) + 1)
             out.line = f"{counters[id(parent)]}. " if parent.tag == "ol" else "- "
-        steps += [("enter", child, node) for child in reversed(node.children)]
+        steps += [("enter", child, node, exact or node.tag == "pre") for child in reversed(node.children)]
     return out.result()
 
 
@@ -228,6 +253,13 @@ def page_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    cells, waiting = [], [builder.root]
+    while waiting:
+        node = waiting.pop()
+        cells += [node] * (node.tag in ("td", "th", "caption"))
+        waiting += [c for c in node.children if isinstance(c, Element)]
+    for cell in reversed(cells):  # those inside others come first, so tables may be nested to any depth
+        cell.shown = render(cell)
     return render(builder.root)
 
 
@@ -235,7 +267,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Visible text of every whole page of ``pages`` (page_id, url, html), as page_id, url and text.
 
     Scripts, styles, metadata and hidden elements are left out.  Blocks stand on lines of
-    their own, list items have marks, and table cells are aligned.  One row per input row.
+    their own, list items have marks, and table cells are aligned.  One row per input row,
+    repeated ones included; a null or empty page gives an empty text, and broken markup what can be read of it.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,5 @@
+import random
+
 from climark.llm.cuckoo import CuckooFilter
 from climark.llm.page_text import extract_text, page_text
 from climark.llm.surrogates import replace_private_data
@@ -69,3 +71,20 @@ def test_cuckoo_filter_misses_nothing_and_forgets_removed_keys():
     assert shard.contains(keys).all()
     shard.remove(keys[:500])
     assert shard.contains(keys[500:]).all() and shard.contains(keys[:500]).mean() < 0.05
+
+
+def test_broken_markup_and_deep_tables_give_text():
+    assert page_text("a<![foo[x]]>y") == "ay"
+    assert page_text("a<![ x").startswith("a")
+    assert page_text("<table><tr><td>" * 10_000 + "deep").strip() == "deep"
+    draw = random.Random(6)
+    pieces = ["<![", "<!", "<!--", "]]>", ">", "<", "</", "<table>", "<td colspan=9>", "<tr>", "<pre>", "</pre>", "<li>", "<ol start=x>", "&#x;", "&amp", "word ", "<p", "\n", "<?", '="', "\x00"]
+    for _ in range(3000):
+        assert isinstance(page_text("".join(draw.choices(pieces, k=12))), str)
+
+
+def test_page_text_keeps_code_lines_spans_and_list_numbers():
+    assert page_text("<pre><code>if x:\n    y()\n</code></pre>z").startswith("if x:\n    y()")
+    table = "<table><tr><td colspan=2>both<td>c<tr><td>one<td>two<td>three</table>"
+    assert page_text(table) == "both      | c\none | two | three"
+    assert page_text("<ol start=5><li>a<li>b<li value=9>c</ol>") == "5. a\n6. b\n9. c"
