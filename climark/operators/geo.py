@@ -21,9 +21,7 @@ REGION_LAYER = "regions"
 def attach_region(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``region_code`` and ``region_name``; NULL for unmapped departments.
 
-    Left join with the (size-checked) lookup broadcast, so the fact rows are
-    not shuffled and none is dropped or repeated (the lookup has one row
-    per department).
+    The lookup has one row per department, so no fact row is dropped or repeated.
     """
     dim = lookup.select("departement", "region_code", "region_name")
     return df.join(dim, "departement", "left").select(*df.columns, "region_code", "region_name")
@@ -90,6 +88,23 @@ def region_choropleth(rows: DataFrame, lookup: DataFrame, boundaries: DataFrame)
     )
 
 
+def map_layers(rows: DataFrame, lookup: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Every area of both layers with its mean temperature, NULL where there is none.
+
+    Columns: layer, code, nom, temp_moy, geometry.  Department and region codes stay apart.
+    """
+    means = department_mean_temperature(rows).withColumn("layer", F.lit(DEPARTMENT_LAYER)).unionByName(
+        region_mean_temperature(rows, lookup).select(F.lit(REGION_LAYER).alias("layer"), "code", "temp_moy"))
+    return boundaries.join(means, ["layer", "code"], "left").select("layer", "code", "nom", "temp_moy", "geometry")
+
+
+def map_features(layers: DataFrame) -> DataFrame:
+    """The areas of :func:`map_layers` as GeoJSON features: layer, code and feature."""
+    properties = F.to_json(F.struct("code", "nom", "temp_moy"), {"ignoreNullFields": "false"})
+    return layers.select("layer", "code", F.concat(
+        F.lit('{"type":"Feature","properties":'), properties, F.lit(',"geometry":'), F.coalesce("geometry", F.lit("null")), F.lit("}")).alias("feature"))
+
+
 # Reference SQL (DuckDB).
 DEPARTMENT_MEAN_TEMPERATURE_SQL = f"""{_LOW}
 SELECT departement AS code, {sql_rounded_mean('temp_moyenne', 2)} AS temp_moy

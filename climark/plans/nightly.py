@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from climark.operators import climate
 from climark.operators.annual import annual_summary
 from climark.operators.cleaning import cleaning_audit, correct_observations, correction_counts, first_observations
 from climark.operators.dashboard import dashboard_charts, dashboard_cube
+from climark.operators.geo import map_features
 from climark.operators.quality import quality_report
 from climark.plans import storage
 from climark.schema import ANNUAL, CLEAN, REPORT, TYPED
@@ -147,3 +149,19 @@ def publish_dashboard(
     with ThreadPoolExecutor(max_workers=CHART_JOBS) as pool:
         index = list(pool.map(publish, dashboard_charts(cube, lookup, boundaries).items()))
     return spark.createDataFrame(index, "chart string, path string, rows long")
+
+
+def publish_map_layers(spark: SparkSession, layers: DataFrame, root: str) -> DataFrame:
+    """Write each layer as a GeoJSON file ``<layer>.geojson`` for a map tool; return the stored areas.
+
+    Areas are streamed into their file one by one, in the order of their codes.
+    """
+    root = root.rstrip("/")
+    layers.write.parquet(f"{root}/areas")
+    areas = spark.read.schema(layers.schema).parquet(f"{root}/areas")
+    for (layer,) in areas.select("layer").distinct().collect():
+        features = map_features(areas.where(F.col("layer") == layer)).orderBy("code").toLocalIterator()
+        more = chain([""], repeat(","))
+        lines = (before + row.feature for before, row in zip(more, features))
+        storage.write_lines(spark, f"{root}/{layer}.geojson", chain(['{"type":"FeatureCollection","features":['], lines, ["]}"]))
+    return areas

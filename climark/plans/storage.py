@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import unquote, urlparse
 
@@ -107,6 +108,16 @@ def write_text(spark: SparkSession, p: str, text: str) -> None:
         out.close()
 
 
+def write_lines(spark: SparkSession, p: str, lines: Iterable[str]) -> None:
+    """Write a UTF-8 file line by line, never holding it whole."""
+    out = spark._jvm.java.io.BufferedOutputStream(_fs(spark, p).create(_path(spark, p), True))
+    try:
+        for line in lines:
+            out.write(bytearray(f"{line}\n".encode("utf-8")))
+    finally:
+        out.close()
+
+
 def is_complete(spark: SparkSession, p: str) -> bool:
     """True when a Spark write to ``p`` committed."""
     return exists(spark, f"{p.rstrip('/')}/{SUCCESS}")

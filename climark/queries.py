@@ -386,6 +386,16 @@ def region_choropleth(spark: SparkSession, folder: str, years: Iterable[int] | N
     )
 
 
+def publish_map_layers(
+    spark: SparkSession, folder: str, boundary_files: str, years: Iterable[int] | None = None
+) -> DataFrame:
+    """Publish both temperature maps as GeoJSON files, with the areas in the folder ``boundary_files``."""
+    layers = geo.map_layers(
+        _lowland(spark, folder, years), read_table(spark, folder, "dept_regions"), boundaries.scan_boundary_folder(spark, boundary_files)
+    )
+    return nightly.publish_map_layers(spark, layers, f"{new_run_dir(spark, 'publish_map_layers')}/maps")
+
+
 def observations_with_region(spark: SparkSession, folder: str) -> DataFrame:
     """Clean daily rows with their region."""
     return geo.attach_region(clean_rows(spark, folder), read_table(spark, folder, "dept_regions"))
