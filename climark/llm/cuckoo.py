@@ -84,9 +84,21 @@ class CuckooFilter:
         return found
 
     def remove(self, keys: np.ndarray) -> None:
-        for key, mark in zip(keys, self._marks(keys)):
-            for table in self.tables:
-                found, bucket = self._find(table, np.array([key]), np.array([mark]))
-                if found[0]:
-                    table[bucket[0], int((table[bucket[0]] == mark).argmax())] = 0
-                    break
+        """Take keys out again.
+
+        A mark that several tables hold may be another key's in some of them.  It stays: too many marks
+        only let a few more keys pass, while a missing one would hide a key.
+        """
+        marks = self._marks(keys)
+        held = [self._find(table, keys, marks)[0] for table in self.tables]
+        certain = np.sum(held, axis=0) == 1
+        for table, here in zip(self.tables, held):
+            own, own_marks = keys[here & certain], marks[here & certain]
+            while len(own):
+                found, bucket = self._find(table, own, own_marks)
+                own, own_marks, bucket = own[found], own_marks[found], bucket[found]
+                where, first = np.unique(bucket, return_index=True)  # one key for each bucket at a time
+                table[where, (table[where] == own_marks[first][:, None]).argmax(axis=1)] = 0
+                later = np.ones(len(own), bool)
+                later[first] = False
+                own, own_marks = own[later], own_marks[later]

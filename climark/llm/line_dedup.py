@@ -105,15 +105,17 @@ class LineIndex:
         lines = self._probe(keyed_lines(docs, self.min_chars))
         shared = self._counts.read().where("first < last").select("a", "b", "first")
         dropped = lines.join(shared, ["a", "b"]).where("doc_id > first")
-        dropped = dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
-        kept = docs.drop("n_lines", "n_dropped").join(dropped, "doc_id", "left").withColumn("_lines", lines_of("text"))
-        numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.coalesce("_dropped", F.array().cast("array<int>")))
+        dropped = dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
+        # The input's columns travel in one, so none of them can clash with those added here.
+        columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+        kept = docs.select("doc_id", F.struct(*columns).alias("row")).join(dropped, "doc_id", "left").withColumn("lines", lines_of("row.text"))
+        numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
         # The lines are bound to a variable once: a plain reference would split the text again for every line.
-        text = F.transform(F.array("_lines"), lambda all_lines: F.array_join(F.transform(numbers, lambda i: F.get(all_lines, i)), "\n"))[0]
-        counted = kept.withColumns(
-            {"text": text, "n_lines": F.size("_lines").cast("bigint"), "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint")}
+        text = F.transform(F.array("lines"), lambda all_lines: F.array_join(F.transform(numbers, lambda i: F.get(all_lines, i)), "\n"))[0]
+        return kept.select(
+            *[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in columns],
+            F.size("lines").cast("bigint").alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
         )
-        return counted.select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
 
     def _lines(self) -> DataFrame:
         """Stored lines of documents not taken out since."""

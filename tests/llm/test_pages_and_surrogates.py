@@ -1,6 +1,7 @@
 import random
 
 from climark.llm.cuckoo import CuckooFilter
+from climark.llm.line_dedup import drop_shared_lines
 from climark.llm.page_text import extract_text, page_text
 from climark.llm.surrogates import replace_private_data
 
@@ -73,6 +74,24 @@ def test_cuckoo_filter_misses_nothing_and_forgets_removed_keys():
     assert shard.contains(keys[500:]).all() and shard.contains(keys[:500]).mean() < 0.05
 
 
+def test_cuckoo_filter_of_several_tables_keeps_every_other_key():
+    for trial in range(8):
+        keys = np.random.default_rng(trial).integers(-(2**62), 2**62, 120_000)
+        shard = CuckooFilter()
+        for part in np.split(keys, 6):
+            shard.insert(part)
+        assert len(shard.tables) > 1
+        shard.remove(keys[:50_000])
+        assert shard.contains(keys[50_000:]).all() and shard.contains(keys[:50_000]).mean() < 0.05
+
+
+def test_line_dedup_takes_columns_of_any_name(spark, scratch):
+    rows = [(1, "a line that is shared\nown", 5, "x"), (2, "A line that is shared \nmine", 6, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, dropped int, `_lines` string")
+    got = sorted(map(tuple, drop_shared_lines(docs, f"{scratch}/lines").collect()))
+    assert got == [(1, rows[0][1], 5, "x", 2, 0), (2, "mine", 6, None, 2, 1)]
+
+
 def test_broken_markup_and_deep_tables_give_text():
     assert page_text("a<![foo[x]]>y") == "ay"
     assert page_text("a<![ x").startswith("a")
