@@ -229,7 +229,7 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "a", "b", "keys"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "center_text"):
+        for part in chunks(chunks(batches, "center_text"), "text"):
             (left, left_at), (right, right_at) = (ngram_sets(part.column(c), size) for c in ("center_text", "text"))
             found = [
                 compare(left[left_at[i] : left_at[i + 1]], right[right_at[i] : right_at[i + 1]], least, percent, common.value)
@@ -255,37 +255,48 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     docs.select("doc_id", "text").join(central, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     common = spark.sparkContext.broadcast(frequencies(texts, size))
-    entries = entries.select("key", "doc_id", F.lit(False).alias("similar")).join(texts.select("doc_id", "weight"), "doc_id")
+    entries = entries.select("key", "doc_id", F.col("doc_id").alias("component")).join(texts.select("doc_id", "weight"), "doc_id")
 
-    level, links = 0, []
+    level, joined = 0, None
     while True:
+        # A bucket whose documents are all connected already has no link left to find.
+        entries = entries.withColumn("mixed", F.min("component").over(by_key) != F.max("component").over(by_key)).where("mixed")
         in_order = by_key.orderBy(F.desc("weight"), "doc_id")
         most = min(4**level, MOST_CENTERS)
-        centers = F.array(*(F.nth_value("doc_id", n + 1).over(in_order) for n in range(most)))
-        stars = entries.withColumns({"settled": F.min("similar").over(by_key), "place": F.row_number().over(in_order), "centers": centers})
-        stars = stars.where("NOT settled AND place > 1").select("doc_id", "weight", "place", F.posexplode("centers").alias("number", "center"))
+        centers = F.array(*(F.nth_value(F.struct("doc_id", "component"), n + 1).over(in_order) for n in range(most)))
+        stars = entries.withColumns({"place": F.row_number().over(in_order), "centers": centers}).where("place > 1")
         # Sets that are no center themselves, and so not yet compared with each other, have the first center in common.
-        open_ = F.max((F.col("number") == 0) & (F.col("place") > most)).alias("open")
-        stars = stars.where("center != doc_id").groupBy("center", "doc_id", "weight").agg(open_)
-        stars = stars.join(texts.select("doc_id", "n_shingles"), "doc_id")
-        stars = stars.withColumn("smallest", F.min("n_shingles").over(Window.partitionBy("center"))).drop("n_shingles")
-        stars.write.parquet(f"{folder}/stars-{level}")
+        wanted = F.expr(f"""filter(
+            transform(slice(centers, 1, least(place - 1, {most})), (c, i) -> struct(
+                c.doc_id AS center, i = 0 AND place > {most} AS open, c.component != component AS apart)),
+            c -> c.open OR c.apart)""")
+        stars = stars.groupBy("doc_id", "weight").agg(F.explode(F.array_distinct(F.flatten(F.collect_set(wanted)))).alias("pair"))
+        stars = stars.groupBy("doc_id", "weight", "pair.center").agg(F.max("pair.open").alias("open"))
+        stars.join(texts.select("doc_id", "n_shingles"), "doc_id").write.parquet(f"{folder}/stars-{level}")
         stars = spark.read.parquet(f"{folder}/stars-{level}")
         if stars.isEmpty():
             break
-        pairs = stars.join(texts.select("doc_id", "text"), "doc_id").join(texts.select(F.col("doc_id").alias("center"), F.col("text").alias("center_text")), "center")
+        smallest = stars.groupBy("center").agg(F.min("n_shingles").alias("smallest"))
+        centers = smallest.join(texts.select(F.col("doc_id").alias("center"), F.col("text").alias("center_text")), "center")
+        pairs = stars.drop("n_shingles").join(texts.select("doc_id", "text"), "doc_id").join(centers, "center")
         schema = "center bigint, doc_id bigint, weight bigint, open boolean, similar boolean, keys array<bigint>"
         pairs.mapInArrow(verify, schema).write.parquet(f"{folder}/compared-{level}")
         compared = spark.read.parquet(f"{folder}/compared-{level}")
-        links.append(f"{folder}/compared-{level}")
-        entries = compared.where("open").select("doc_id", "weight", "similar", "center", F.explode("keys").alias("key"))
+        links = compared.where("similar").select(F.col("center").alias("a"), F.col("doc_id").alias("b"))
+        if not links.isEmpty():
+            links = links if joined is None else links.union(joined)
+            joined = connected_components(links, f"{folder}/components-{level}")
+        entries = compared.where("open").select("doc_id", "weight", "center", "keys")
+        if joined is not None:
+            entries = entries.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        else:
+            entries = entries.withColumn("component", F.lit(None).cast("bigint"))
+        entries = entries.select("doc_id", "weight", F.coalesce("component", "doc_id").alias("component"), "center", F.explode("keys").alias("key"))
         entries = entries.withColumn("key", F.xxhash64("center", "key")).drop("center")
         level += 1
 
     component = nodes.withColumn("component_id", F.col("node"))
-    if links:
-        edges = spark.read.parquet(*links).where("similar").select(F.col("center").alias("a"), F.col("doc_id").alias("b"))
-        joined = connected_components(edges, f"{folder}/components").withColumnRenamed("id", "node")
-        component = nodes.join(joined, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
+    if joined is not None:
+        component = nodes.join(joined.withColumnRenamed("id", "node"), "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     found = sets.select("doc_id", "n_shingles", "a", "b").join(component.select("a", "b", "component_id"), ["a", "b"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
