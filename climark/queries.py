@@ -2,7 +2,7 @@
 
 Each function takes a ``SparkSession`` and the folder holding the stored
 tables (``station_days``, ``daily_lines``, ``delivered_files``,
-``dept_regions``, ``geo_layers``) and returns a DataFrame.  Jobs that must
+``station_sites``, ``dept_regions``, ``geo_layers``) and returns a DataFrame.  Jobs that must
 publish tables write them under a fresh run folder in the shared warehouse
 and return what they published.
 """
@@ -16,7 +16,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from climark.config import STANDARD_DEPARTMENTS
-from climark.operators import annual, approx, cleaning, climate, episodes, geo, indices, quality, stations
+from climark.operators import annual, approx, cleaning, climate, episodes, geo, indices, quality, sites, stations
 from climark.plans import load, nightly, redelivery, storage
 from climark.plans.annual_table import refresh_annual_table
 from climark.plans.typed_store import TypedStore
@@ -486,6 +486,11 @@ def heatwave_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.heatwave_episodes(clean_rows(spark, folder))
 
 
+def observations_at_registered_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean daily rows with the official site of their station on that day."""
+    return sites.observations_at_registered_site(clean_rows(spark, folder), read_table(spark, folder, "station_sites"))
+
+
 def first_last_frost(spark: SparkSession, folder: str) -> DataFrame:
     """First autumn and last spring frost day per station and winter."""
     return indices.first_last_frost(clean_rows(spark, folder))

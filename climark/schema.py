@@ -90,7 +90,19 @@ REPORT = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+STATION_SITES = T.StructType([
+    T.StructField("site_id", T.LongType()),
+    T.StructField("num_poste", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+    T.StructField("site_name", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("altitude", T.DoubleType()),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "station_sites": STATION_SITES,
     "station_days": TYPED,
     "daily_lines": DAILY_LINES,
     "delivered_files": DELIVERED_FILES,

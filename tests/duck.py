@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("station_days", "daily_lines", "delivered_files", "dept_regions", "geo_layers")
+TABLES = ("station_days", "daily_lines", "delivered_files", "station_sites", "dept_regions", "geo_layers")
 
 
 def duck(folder, sql):

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from climark import queries as q
-from climark.operators import annual, cleaning, climate, episodes, geo, indices, quality, stations
+from climark.operators import annual, cleaning, climate, episodes, geo, indices, quality, sites, stations
 from climark.plans import load
 from tests.duck import duck, same_rows
 
@@ -55,6 +55,7 @@ CASES = {
     "departments_to_load": (q.departments_to_load, load.DEPARTMENTS_TO_LOAD_SQL),
     "heatwave_episodes": (q.heatwave_episodes, episodes.HEATWAVE_EPISODES_SQL),
     "station_monthly_anomaly": (q.station_monthly_anomaly, climate.STATION_MONTHLY_ANOMALY_SQL),
+    "observations_at_registered_site": (q.observations_at_registered_site, sites.OBSERVATIONS_AT_REGISTERED_SITE_SQL),
     "first_last_frost": (q.first_last_frost, indices.FIRST_LAST_FROST_SQL),
     "station_climate_indices": (q.station_climate_indices, indices.STATION_CLIMATE_INDICES_SQL),
     "rainfall_return_levels": (q.rainfall_return_levels, indices.RAINFALL_RETURN_LEVELS_SQL),
