@@ -21,9 +21,9 @@ SPREAD = 4.0
 
 def curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Hilbert key of each document's hashed token vector, projected to few dimensions."""
-    directions = np.random.default_rng(11).standard_normal((1 << 16, DIMENSIONS), np.float32)
-    starts = np.cumsum(counts) - counts
-    means = np.add.reduceat(directions[ids & 0xFFFF], starts, axis=0) / counts[:, None]
+    directions = np.random.default_rng(11).standard_normal((DIMENSIONS, 1 << 16), np.float32)
+    starts, hashed = np.cumsum(counts) - counts, (ids & 0xFFFF).astype(np.int64)
+    means = np.stack([np.add.reduceat(direction.take(hashed), starts) for direction in directions], axis=1) / counts[:, None]
     return hilbert_key(((np.tanh(SPREAD * means) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64), BITS)
 
 

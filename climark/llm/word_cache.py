@@ -26,6 +26,8 @@ CUT = re.compile(r" (?=\S)")
 UNEVEN_CUT = re.compile(r" (?:\s|$)")
 # Separators and letters whose class or lower case depends on the library.
 UNSURE = re.compile("[\x1c-\x1f\x85Σİ]")
+# Marks that are words of their own after a word's letters.
+SENTENCE_MARKS = frozenset(".,;:!?")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPLIT_WORD_ENDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -71,11 +73,15 @@ class CachedTokenizer:
         self.ids = np.array(ids, "<u4")
         self.ranks_of = {token: rank for rank, token in enumerate(ids)}
         self.merger = tiktoken.Encoding("merges", pat_str=r"[^ ]+ " if self.word_end else SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._merge_word = self.merger._encode_single_piece  # for what is one word already
 
     def _merge(self, piece: str) -> list[int]:
         """Ranks of a new piece's tokens."""
-        if self.word_end and piece.isascii() and piece.isalpha():
-            return self.merger.encode_ordinary(piece.lower() + " ")
+        if self.word_end and piece.isascii():
+            if piece.isalpha():
+                return self._merge_word(piece.lower() + " ")
+            if piece[-1:] in SENTENCE_MARKS and piece[:-1].isalpha():
+                return self._merge_word(piece[:-1].lower() + " ") + self._merge_word(piece[-1] + " ")
         text = piece[1:] if piece[:1] == " " else " " + piece
         if UNSURE.search(text) or self.specials.search(text):
             return [self.ranks_of[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids]
