@@ -4,12 +4,12 @@ import datetime as dt
 
 import pytest
 
-from climark.operators.cleaning import dedup_keep_first
+from climark.operators.cleaning import dedup_keep_first, duplicate_station_days
 from climark.schema import TYPED
 from climark.sources.tables import station_days
 
 
-@pytest.mark.parametrize("find", [dedup_keep_first])
+@pytest.mark.parametrize("find", [dedup_keep_first, duplicate_station_days])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, data_dir, find):
     plan = find(station_days(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
