@@ -71,6 +71,17 @@ def file_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def split_line(width: int) -> Column:
+    """The first ``width`` fields of ``line`` as an array, one row for each line.
+
+    Exploding the one parsed line keeps the parse in a step of its own.  As a plain column it
+    would be repeated for every field that a later filter or column reads.
+    """
+    names = [f"f{i}" for i in range(max(width, 1))]
+    parsed = F.from_csv("line", ", ".join(f"{name} STRING" for name in names), CSV_OPTIONS)
+    return F.explode(F.transform(F.array(parsed), lambda csv: F.array(*[csv[name] for name in names])))
+
+
 def _field(fields: Column, name: str) -> Column:
     pos = F.col(f"_pos_{name}")
     raw = F.when(pos > 0, F.try_element_at(fields, pos))
@@ -83,14 +94,11 @@ def bind_fields(received: DataFrame, headers: DataFrame, width: int) -> DataFram
     Adds ``has_date_column``; ``width`` is the widest header, so surplus
     trailing fields on a line are dropped by the CSV parser.
     """
-    schema = ", ".join(f"f{i} STRING" for i in range(max(width, 1)))
     data = received.where(F.col("line_no") > 1).join(headers, "file_name", "left")
-    parsed = data.withColumn("_s", F.from_csv(F.col("line"), schema, CSV_OPTIONS))
-    fields = F.array(*[F.col(f"_s.f{i}") for i in range(max(width, 1))])
-    return parsed.select(
+    return data.select("*", split_line(width).alias("_fields")).select(
         "file_name", "line_no", "line", "departement",
         F.coalesce(F.col(f"_pos_{DATE_HEADER}") > 0, F.lit(False)).alias("has_date_column"),
-        *[_field(fields, name).alias(f"_raw_{name}") for name in HEADER_COLUMNS],
+        *[_field(F.col("_fields"), name).alias(f"_raw_{name}") for name in HEADER_COLUMNS],
     )
 
 

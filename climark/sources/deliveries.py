@@ -23,7 +23,7 @@ from climark.config import DATE_HEADER, HEADER_COLUMNS, MISSING_TOKENS
 from climark.functions.text import null_if_missing
 from climark.plans import storage
 from climark.schema import TYPED_COLUMNS
-from climark.sources.daily_lines import CSV_OPTIONS, too_long, type_fields
+from climark.sources.daily_lines import split_line, too_long, type_fields
 
 # Lines of a table of lines that are placed together, and files read at the same time.
 BLOCK_LINES = 1 << 15
@@ -104,13 +104,11 @@ def _typed(lines: DataFrame, headers: dict[str, str], departments: dict[str, str
 
     # Where each wanted column stands in a header; one that is absent lies before the first field.
     places = of_file([(F.lit([header.index(c) if c in header else -1 for c in HEADER_COLUMNS]), names) for header, names in alike.items()])
-    width = max(map(len, alike))
-    schema = ", ".join(f"f{i} STRING" for i in range(width))
     own = [c for c in lines.columns if c not in ("file_name", "line_no", "line")]
     parsed = lines.select(
         "file_name", *own, "line", places.alias("places"), of_file([(F.lit(d), names) for d, names in regions.items()]).alias("departement"),
-        F.from_csv("line", schema, CSV_OPTIONS).alias("csv"),
-    ).withColumn("fields", F.array(*[f"csv.f{i}" for i in range(width)]))
+        split_line(max(map(len, alike))).alias("fields"),
+    )
     raw = parsed.withColumn("raw", F.transform("places", lambda place: null_if_missing(F.get("fields", place), MISSING_TOKENS)))
     dated = F.get("places", F.lit(list(HEADER_COLUMNS).index(DATE_HEADER))) >= 0
     return type_fields(raw.select(

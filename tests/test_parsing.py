@@ -10,6 +10,8 @@ from climark import queries as q
 from climark.functions.dates import add_calendar_parts, parse_date
 from climark.functions.numbers import parse_number
 from climark.functions.text import department_of, null_if_missing
+from climark.sources.daily_lines import parse_daily_lines, rejected_daily_lines
+from climark.sources.deliveries import _typed
 from climark.sources.tables import read_table
 
 MISSING = {"", "mq", "MQ", "NaN", "NA", "N/A", "NULL", "null", "nan", "None"}
@@ -58,3 +60,10 @@ def test_lines_parse_as_python_reads_them(spark, data_dir, part):
         parsed[name, number] = (*texts, *numbers[:3], date, date.year, date.month, *numbers[3:], received[name])
     assert {(r.file_name, r.line_no): tuple(r)[2:] for r in q.parse_daily_lines(spark, folder).collect()} == parsed
     assert {(r.file_name, r.line_no): r.reason for r in q.rejected_daily_lines(spark, folder).collect()} == rejected and parsed
+
+
+def test_each_line_is_parsed_once(spark, data_dir):
+    lines, files = (read_table(spark, f"{data_dir}/sf0.001", name) for name in ("daily_lines", "delivered_files"))
+    staged = _typed(lines, {"a.csv": "NUM_POSTE;AAAAMMJJ;RR"}, {"a.csv": "01"}).where("date IS NOT NULL")
+    for rows in (parse_daily_lines(lines, files), rejected_daily_lines(lines, files), staged):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
