@@ -96,3 +96,12 @@ def test_late_copy_never_replaces_first(spark, scratch):
     jobs.run_until_idle(jobs.start_clean(spark, src, root, max_files_per_trigger=1))
     got = sorted((r.id, r.temp_moyenne) for r in jobs.read_clean(spark, root).collect())
     assert got == [(2, 5.0), (4, 1.0), (5, 2.0)]
+
+
+def test_days_of_several_years_share_one_state(spark, data_dir, scratch):
+    rows = station_days(spark, f"{data_dir}/sf0.001").where("num_poste = '13999001' AND annee BETWEEN 1995 AND 1999")
+    rows.coalesce(1).write.parquet(f"{scratch}/rows")
+    query = jobs.start_clean(spark, f"{scratch}/rows", f"{scratch}/run")
+    jobs.run_until_idle(query)
+    assert rows.select("annee").distinct().count() == 5
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 1
