@@ -16,5 +16,5 @@ NUMBER_PATTERN = (
 
 def parse_number(c: Column) -> Column:
     """Double of a field that may use a decimal comma and surrounding spaces."""
-    t = F.trim(F.translate(c, ",", "."))
+    t = F.trim(F.replace(c, F.lit(","), F.lit(".")))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))

@@ -29,6 +29,7 @@ from climark.functions.text import null_if_missing
 
 # The parser takes a new input buffer for each line; by default that is 2 MB.
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "1024"}
+NEEDS_PARSER = r'["\x00-\x08\x0A-\x1F]'
 
 PARSED_COLUMNS = [
     "file_name", "line_no", "num_poste", "nom_station", "lat", "lon", "altitude", "date",
@@ -72,14 +73,17 @@ def file_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def split_line(width: int) -> Column:
-    """The first ``width`` fields of ``line`` as an array, one row for each line.
+    """The fields of ``line`` as an array, at least those of the first ``width`` that it has, one row for each line.
 
-    Exploding the one parsed line keeps the parse in a step of its own.  As a plain column it
-    would be repeated for every field that a later filter or column reads.
+    Only lines with quotes or control characters need the CSV parser, which takes most of a
+    line's time; all others are cut at each separator.  Exploding the one array of fields keeps
+    this in a step of its own.  As a plain column it would be repeated for every field that a
+    later filter or column reads.
     """
     names = [f"f{i}" for i in range(max(width, 1))]
     parsed = F.from_csv("line", ", ".join(f"{name} STRING" for name in names), CSV_OPTIONS)
-    return F.explode(F.transform(F.array(parsed), lambda csv: F.array(*[csv[name] for name in names])))
+    quoted = F.transform(F.array(parsed), lambda csv: F.array(*[csv[name] for name in names]))
+    return F.explode(F.when(F.col("line").rlike(NEEDS_PARSER), quoted).otherwise(F.array(F.split("line", CSV_OPTIONS["sep"], -1))))
 
 
 def _field(fields: Column, name: str) -> Column:

@@ -10,7 +10,7 @@ from climark import queries as q
 from climark.functions.dates import add_calendar_parts, parse_date
 from climark.functions.numbers import parse_number
 from climark.functions.text import department_of, null_if_missing
-from climark.sources.daily_lines import parse_daily_lines, rejected_daily_lines
+from climark.sources.daily_lines import parse_daily_lines, rejected_daily_lines, split_line
 from climark.sources.deliveries import _typed
 from climark.sources.tables import read_table
 
@@ -67,3 +67,12 @@ def test_each_line_is_parsed_once(spark, data_dir):
     staged = _typed(lines, {"a.csv": "NUM_POSTE;AAAAMMJJ;RR"}, {"a.csv": "01"}).where("date IS NOT NULL")
     for rows in (parse_daily_lines(lines, files), rejected_daily_lines(lines, files), staged):
         assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+
+
+def test_only_lines_with_quotes_or_control_characters_need_the_csv_parser(spark):
+    # Lines made up for this test.
+    lines = {"a;;b;": ["a", None, "b", None], "a;b": ["a", "b", None, None], 'x;"y;""z""";;1': ["x", 'y;"z"', None, "1"], " a;\tb ;c;d;e": [" a", "\tb ", "c", "d"], "": [None] * 4}
+    cut = spark.createDataFrame([(line,) for line in [*lines, None]], "line string").select("line", split_line(4).alias("fields"))
+    got = {r.line: [x or None for x in [*(r.fields or []), *[None] * 4][:4]] for r in cut.collect()}
+    assert got == lines | {None: [None] * 4}
+    assert "THEN transform(array(from_csv(" in cut._jdf.queryExecution().optimizedPlan().toString()
