@@ -25,7 +25,7 @@ from climark.plans import storage
 from climark.schema import TYPED_COLUMNS
 from climark.sources.daily_lines import split_line, too_long, type_fields
 
-# Lines of a table of lines that are placed together, and files read at the same time.
+# Lines that are placed together, and files read at the same time.
 BLOCK_LINES = 1 << 15
 FILES_AT_ONCE = 8
 PLACED_COLUMNS = ["file_name", "block", "place", *[c for c in TYPED_COLUMNS if c != "id"]]
@@ -183,7 +183,8 @@ class FileFolder:
         """Read a file to its end in a Spark job of its own.
 
         Archives are checked by their reader, length and checksum included; if it fails,
-        nothing of the file counts.
+        nothing of the file counts.  One task has to read an archive, but its lines are dealt
+        out in blocks before they are parsed.
         """
         header = self._header(delivery.file_name)
         if header is None or DATE_HEADER not in header.split(";"):
@@ -191,12 +192,13 @@ class FileFolder:
         counted = Observation()
         # Tasks follow the order of the file, so the first line of the first one is the header.
         lines = self.spark.read.text(self._path(delivery.file_name)).select(
-            F.lit(delivery.file_name).alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
+            F.lit(delivery.file_name).alias("file_name"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
         ).observe(counted, F.count(F.lit(1)).alias("lines")).where("at > 0")
-        typed = _typed(lines, {delivery.file_name: header}, {delivery.file_name: delivery.departement}).where("date IS NOT NULL")
+        spread = lines.withColumn("block", F.floor(F.col("at") / BLOCK_LINES)).repartition("block")
+        typed = _typed(spread, {delivery.file_name: header}, {delivery.file_name: delivery.departement}).where("date IS NOT NULL")
+        placed = typed.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("at")))
         try:
-            typed.withColumn("place", F.monotonically_increasing_id()).select(*PLACED_COLUMNS).write.parquet(target)
+            placed.select(*PLACED_COLUMNS).write.parquet(target)
         except (PySparkException, Py4JJavaError) as error:
             if not _unreadable(error):
                 raise

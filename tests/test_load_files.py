@@ -113,6 +113,15 @@ def test_folder_loads_in_the_chosen_order_with_ids_in_line_order(spark, scratch)
     assert [(r.id, r.departement, r.date.day, r.precipitation) for r in rows] == [(i, dep, 1 + d % 28, d % 7) for i, (dep, d) in enumerate(expected, 1)]
 
 
+def test_lines_of_one_archive_are_dealt_out_and_keep_their_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr("climark.sources.deliveries.BLOCK_LINES", 64)
+    _write(scratch, "Q_21_a.csv.gz", [*_days("21", 300), "21000001;no date", *_days("21", 5)])
+    facts = FileFolder(spark, scratch).stage([Delivery("Q_21_a.csv.gz", "21")], f"{scratch}/staged")["Q_21_a.csv.gz"]
+    assert (facts.lines, facts.rows, len(facts.blocks)) == (307, 305, 5)
+    rows = spark.read.parquet(facts.staged).orderBy("block", "place").collect()
+    assert [r.date.day for r in rows] == [1 + d % 28 for d in [*range(300), *range(5)]]
+
+
 def test_columns_are_bound_by_name_in_any_order(spark, scratch):
     # Readings made up for this test: reordered, extra and absent columns, quotes, copies and faults.
     files = {
