@@ -230,10 +230,13 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(chunks(batches, "center_text"), "text"):
-            (left, left_at), (right, right_at) = (ngram_sets(part.column(c), size) for c in ("center_text", "text"))
+            # Many rows in a row have the same center, whose set is made once.
+            _, first, center = np.unique(part.column("center").to_numpy(), return_index=True, return_inverse=True)
+            left, left_at = ngram_sets(part.column("center_text").take(pa.array(first)), size)
+            right, right_at = ngram_sets(part.column("text"), size)
             found = [
-                compare(left[left_at[i] : left_at[i + 1]], right[right_at[i] : right_at[i + 1]], least, percent, common.value)
-                for i, least in enumerate(part.column("smallest").to_pylist())
+                compare(left[left_at[c] : left_at[c + 1]], right[right_at[i] : right_at[i + 1]], least, percent, common.value)
+                for i, (c, least) in enumerate(zip(center.tolist(), part.column("smallest").to_pylist()))
             ]
             columns = [*(part.column(c) for c in ("center", "doc_id", "weight", "open")), pa.array([s for s, _ in found], pa.bool_())]
             lists = pa.array([d.view(np.int64) for _, d in found], pa.list_(pa.int64()))
