@@ -20,10 +20,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from climark.schema import CLEAN, TYPED
-from climark.streaming.cleaning import clean_stream
+from climark.streaming.cleaning import BATCH_CONF, BATCH_ROWS, clean_stream
 from climark.streaming.sinks import UpsertLog
 from climark.streaming.sources import read_stream
 
@@ -36,6 +36,16 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, trigger: str) -> StreamingQuery:
+    """Start a query that hands packed rows to Python in small batches; it keeps the settings it started with."""
+    rows = spark.conf.get(BATCH_CONF)
+    spark.conf.set(BATCH_CONF, BATCH_ROWS)
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        spark.conf.set(BATCH_CONF, rows)
+
+
 def start_clean(
     spark: SparkSession, source: str, root: str,
     trigger: str = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
@@ -46,7 +56,7 @@ def start_clean(
         rows.writeStream.format("parquet").outputMode("append")
         .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint")
     )
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger)
 
 
 def read_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +82,7 @@ def start_summary(
         summary.writeStream.outputMode("update").foreachBatch(log.write_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
     )
-    return _trigger(writer, trigger).start(), log
+    return _start(spark, writer, trigger), log
 
 
 def run_until_idle(query: StreamingQuery) -> None:

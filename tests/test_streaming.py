@@ -8,6 +8,7 @@ the query stops, the rest arrives and the same checkpoint resumes.
 import os
 import shutil
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from climark import queries as q
 from climark.operators import annual, climate, quality
 from climark.schema import ANNUAL_KEYS
 from climark.sources.tables import station_days
-from climark.streaming import jobs
+from climark.streaming import cleaning, jobs
 from tests.duck import same_rows
 
 CHUNKS = 6
@@ -105,3 +106,14 @@ def test_days_of_several_years_share_one_state(spark, data_dir, scratch):
     jobs.run_until_idle(query)
     assert rows.select("annee").distinct().count() == 5
     assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 1
+
+
+def test_copies_are_dropped_where_rows_are_read():
+    # Made-up rows: each day of two stations is sent three times, and one station reports in two periods.
+    import datetime as dt
+    sent = [("A", 0), ("A", 1), ("A", cleaning.PERIOD_DAYS), ("B", 0)]
+    rows = [dict.fromkeys(cleaning.TYPED_COLUMNS) | {"id": 100 - 10 * copy + i, "num_poste": name, "date": dt.date(1970, 1, 1) + dt.timedelta(day)}
+            for copy in range(3) for i, (name, day) in enumerate(sent)]
+    packed = [r for batch in cleaning._pack(iter(pa.Table.from_pylist(rows, cleaning.ROWS).to_batches(max_chunksize=5))) for r in batch.to_pylist()]
+    assert [(r["num_poste"], r[cleaning.PERIOD]) for r in packed] == [("A", 0), ("A", 1), ("B", 0)]
+    assert [cleaning._unpacked([r[cleaning.PACKED]])["id"].to_pylist() for r in packed] == [[80, 81], [82], [83]]
