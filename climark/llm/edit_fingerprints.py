@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,10 @@ from climark.session import new_run_dir
 PLACES = 32
 FIRST_OCTAVE = 5
 COINS = 4096
-# Members of a band that are compared pair by pair.
+# Members of a band that are joined pair by pair; larger bands are compared in blocks of about so many members.
 FEW = 32
+BLOCK = 512
+CHANCE = 1 / 16  # share of places on which unrelated texts agree
 HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -98,9 +101,21 @@ def likeness(a: str, b: str) -> Column:
         same = F.aggregate(every, F.lit(0.0), lambda total, i: total + weight(i) * equal(i))
         return same / F.aggregate(every, F.lit(0.0), lambda total, i: total + weight(i))
 
-    chance = 1 / 16
     share = F.transform(F.array(F.array(left, right)), sums)[0]
-    return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.greatest((share - chance) / (1 - chance), F.lit(0.0)))
+    return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.greatest((share - CHANCE) / (1 - CHANCE), F.lit(0.0)))
+
+
+def likenesses(a: list[str], b: list[str]) -> np.ndarray:
+    """``likeness`` of each fingerprint of ``a`` (rows) to each of ``b`` (columns)."""
+    width = max(map(len, [*a, *b]))
+    left, right = (np.frombuffer("".join(x.ljust(width, "-") for x in side).encode(), np.uint8).reshape(-1, width) for side in (a, b))
+    weights = 2.0 ** np.maximum(np.arange(width) // PLACES - 1, 0)
+    upto = np.concatenate(([0.0], np.cumsum(weights)))
+    total = upto[np.maximum.outer([len(x) for x in a], [len(x) for x in b])]
+    same = total - upto[-1]  # padding after both fingerprints is equal, but no place of theirs
+    for i, weight in enumerate(weights):
+        same += weight * (left[:, i, None] == right[None, :, i])
+    return np.maximum((same / total - CHANCE) / (1 - CHANCE), 0.0)
 
 
 def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
@@ -131,8 +146,8 @@ def group_prints(prints: DataFrame, least: float = 0.8, bands: int = 24, width:
 
     Equal texts are one node.  Nodes that agree on all ``width`` places of some band, drawn at
     random from their longest common octaves, are compared with the band's smallest node.  Where
-    one is not alike to it, all others of the band are compared with each other: pair by pair in
-    a band of few, else after they are dealt into smaller bands by further places.  Returns the
+    one is not alike to it, all others of the band are compared with each other, unless links
+    connect them already: pair by pair in a band of few, else block by block.  Returns the
     input's columns and group_id, the smallest doc_id reachable by such links.  Empty texts stay alone, and texts
     of fewer than ``width`` places, which one edit changes by more than a fifth, have only equal ones.
     """
@@ -165,32 +180,63 @@ def group_prints(prints: DataFrame, least: float = 0.8, bands: int = 24, width:
     octaves = {f"octave_{back}": F.substring("fingerprint", F.greatest(last - back, F.lit(0)) * PLACES + 1, F.lit(PLACES)) for back in (1, 2)}
     banded = nodes.withColumns(octaves).select("node", F.explode(F.array_compact(F.array(*keys))).alias("band")).select("node", "band.*")
 
-    level, compared = 0, []
-    while True:
-        centers = stored(banded.groupBy("key").agg(F.min("node").alias("center"), F.count("*").alias("members")).where("members > 1"), f"centers-{level}")
-        stars = stored(banded.join(centers, "key").where("node != center"), f"stars-{level}")
-        if stars.isEmpty():
-            break
-        found = stored(alike(stars.select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()), f"compared-{level}")
-        compared.append(f"{folder}/compared-{level}")
-        unlike = found.where("NOT alike").select(F.col("a").alias("center"), F.col("b").alias("node"))
-        # The center has been compared with all others of its band, so it is left out from here on.
-        open_ = stored(stars.join(unlike, ["center", "node"]).select("key").distinct(), f"open-{level}")
-        rest = stored(stars.join(open_, "key").select("key", "octave", "node", "members"), f"rest-{level}")
-        few = rest.where(F.col("members") <= FEW).select("key", "node")
-        pairs = few.withColumnRenamed("node", "a").join(few.withColumnRenamed("node", "b"), "key").where("a < b").select("a", "b").distinct()
-        stored(alike(pairs), f"compared-few-{level}")
-        compared.append(f"{folder}/compared-few-{level}")
-        further = [(F.col("octave") + ahead) * PLACES + int(draw.integers(PLACES)) + 1 for ahead in (-1, 0, 1, 2)]
-        digits = [F.when(place > 0, F.substring("fingerprint", place, F.lit(1))) for place in further]
-        many = rest.where(F.col("members") > FEW).join(nodes, "node")
-        banded = many.select("node", F.xxhash64("key", *(F.coalesce(d, F.lit("")) for d in digits)).alias("key"), "octave")
-        level += 1
-
-    groups = equal.withColumn("group_id", F.col("node"))
-    if compared:
-        links = spark.read.parquet(*compared).where("alike").select("a", "b")
-        joined = connected_components(links, f"{folder}/components").toDF("node", "component")
-        groups = equal.join(joined, "node", "left").withColumn("group_id", F.coalesce("component", "node"))
+    centers = stored(banded.groupBy("key").agg(F.min("node").alias("center"), F.count("*").alias("members")).where("members > 1"), "centers")
+    stars = stored(banded.join(centers, "key").where("node != center"), "stars")
+    found = stored(alike(stars.select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()), "compared")
+    unlike = found.where("NOT alike").select(F.col("a").alias("center"), F.col("b").alias("node"))
+    # The center has been compared with all others of its band, so it is left out from here on.
+    open_ = stars.join(unlike, ["center", "node"]).select("key").distinct()
+    rest = stored(stars.join(open_, "key").select("key", "center", "node", "members"), "rest")
+    few = rest.where(F.col("members") <= FEW).select("key", "node")
+    pairs = few.withColumnRenamed("node", "a").join(few.withColumnRenamed("node", "b"), "key").where("a < b").select("a", "b").distinct()
+    stored(alike(pairs), "compared-few")
+    links = spark.read.parquet(f"{folder}/compared", f"{folder}/compared-few").where("alike").select("a", "b")
+    joined = connected_components(links, f"{folder}/components").toDF("node", "component")
+    many = rest.where(F.col("members") > FEW)
+    if not many.isEmpty():
+        more = stored(block_links(many, nodes, joined, least), "compared-many")
+        joined = connected_components(joined.toDF("a", "b").union(more), f"{folder}/components-many").toDF("node", "component")
+
+    groups = equal.join(joined, "node", "left").withColumn("group_id", F.coalesce("component", "node"))
     groups = stored(groups.select("digest", "group_id"), "groups")
     return prints.join(groups, "digest", "left").select(*(prints[c] for c in prints.columns), F.coalesce("group_id", "doc_id").alias("group_id"))
+
+
+def block_links(bands: DataFrame, nodes: DataFrame, joined: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between components whose members are alike and meet in a band (key, center, node).
+
+    Of two members in different components, one is not in the component of the band's center.
+    So these are compared with all members, in blocks that each hold a bounded number of both.
+    """
+    of = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+    placed = bands.join(of("node"), "node", "left").join(of("center"), "center", "left").select(
+        "key", "node", F.coalesce("node_component", "node").alias("component"), F.coalesce("center_component", "center").alias("main"),
+    ).withColumn("apart", F.col("component") != F.col("main"))
+    blocks = lambda count: F.ceil(count / BLOCK).cast("int")
+    sizes = placed.groupBy("key").agg(blocks(F.count_if("apart")).alias("rows"), blocks(F.count("*")).alias("columns")).where("rows > 0")
+    members = placed.join(sizes, "key").join(nodes, "node")
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    kept = ["key", "component", "fingerprint"]
+    left = members.where("apart").select(*kept, F.lit(True).alias("left"), own("rows").alias("row"), every("columns").alias("column"))
+    right = members.select(*kept, F.lit(False).alias("left"), every("rows").alias("row"), own("columns").alias("column"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        ids, labels = np.unique(block["component"].to_numpy(), return_inverse=True)
+        side, prints = block["left"].to_numpy(bool), block["fingerprint"].to_numpy()
+        new = labels.copy()
+        if len(ids) > 1 and side.any() and not side.all():
+            near = likenesses(prints[side].tolist(), prints[~side].tolist()) >= least
+            before = None
+            while before is None or (new != before).any():
+                before = new.copy()
+                new[~side] = np.minimum(new[~side], np.where(near, new[side][:, None], len(ids)).min(0))
+                new[side] = np.minimum(new[side], np.where(near, new[~side][None, :], len(ids)).min(1))
+        links = np.unique(np.stack([labels, new])[:, new != labels], axis=1)
+        return pd.DataFrame({"a": ids[links[0]], "b": ids[links[1]]})
+
+    kind = nodes.schema["node"].dataType.simpleString()
+    # Blocks are few bytes but much work, so they keep all tasks rather than being merged by size.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = left.union(right).repartition(tasks, "key", "row", "column")
+    return dealt.groupBy("key", "row", "column").applyInPandas(compare, f"a {kind}, b {kind}").distinct()

@@ -170,3 +170,25 @@ def test_near_copies_are_found_beside_a_smaller_document_unlike_them(spark):
     groups = {r.doc_id: r.group_id for r in edit_fingerprints.near_copies(docs).collect()}
     assert [groups[i] for i in range(61)] == [0] + [i for i in range(1, 61, 2) for _ in range(2)]
     assert [groups[i] for i in range(61, 66)] == [61, 61, 63, 64, 65]
+
+
+def test_no_near_copy_is_lost_in_a_large_band(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    digits = lambda n: "".join(draw.choice(list("0123456789abcdef"), n))
+    # Made-up fingerprints that agree on all bands; of each pair, places outside the bands differ by less than a fifth.
+    shared, prints = digits(64), []
+    for _ in range(60):
+        one = digits(32) + shared + digits(31)
+        flipped = {*draw.choice(32, 8, replace=False), *(96 + draw.choice(31, 8, replace=False))}
+        prints += [one, "".join("0123456789abcdef"[int(c, 16) ^ 1] if i in flipped else c for i, c in enumerate(one))]
+    table = spark.createDataFrame([(i, str(i), p) for i, p in enumerate(prints)], "doc_id bigint, digest string, fingerprint string")
+    monkeypatch.setattr(edit_fingerprints, "BLOCK", 50)
+    groups = {r.doc_id: r.group_id for r in edit_fingerprints.group_prints(table).collect()}
+    assert groups == {i: i - i % 2 for i in range(120)}
+
+
+def test_likeness_is_the_same_by_column_and_by_block(spark):
+    prints = ["0", "0f", "a" * 40, "a" * 39 + "b", "a" * 100, "b" * 130]
+    pairs = spark.createDataFrame([(a, b) for a in prints for b in prints], "a string, b string")
+    found = [r[0] for r in pairs.select(edit_fingerprints.likeness("a", "b")).collect()]
+    assert found == edit_fingerprints.likenesses(prints, prints).ravel().tolist()
