@@ -196,9 +196,9 @@ class FileFolder:
         ).observe(counted, F.count(F.lit(1)).alias("lines")).where("at > 0")
         spread = lines.withColumn("block", F.floor(F.col("at") / BLOCK_LINES)).repartition("block")
         typed = _typed(spread, {delivery.file_name: header}, {delivery.file_name: delivery.departement})
-        # Rows without a date are left out when they are read back: a filter here would parse each line twice.
+        # Rows without a date are left out after they are placed: a filter before would parse each line twice.
         order = Window.partitionBy("block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-        placed = typed.withColumn("place", F.count("date").over(order))
+        placed = typed.withColumn("place", F.count("date").over(order)).where("date IS NOT NULL")
         try:
             placed.select(*PLACED_COLUMNS).write.parquet(target)
         except (PySparkException, Py4JJavaError) as error:
