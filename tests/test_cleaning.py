@@ -4,8 +4,15 @@ import datetime as dt
 
 import pytest
 
-from climark.operators.cleaning import dedup_keep_first, duplicate_station_days
-from climark.schema import TYPED
+from climark.operators.cleaning import (
+    clean_observations,
+    correction_counts,
+    dedup_keep_first,
+    duplicate_station_days,
+    first_observations,
+)
+from climark.operators.quality import quality_report
+from climark.schema import CLEAN, TYPED
 from climark.sources.tables import station_days
 
 
@@ -25,3 +32,35 @@ def test_first_row_of_each_station_day_stays(spark):
     kept = dedup_keep_first(spark.createDataFrame(rows, TYPED))
     assert kept.columns == columns
     assert sorted(r.id for r in kept.collect()) == [1, 2, 4, 5]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _observations(spark, rows):
+    """Rows of (id, station, name, daily maximum), made up for these tests, all of one day unless ``date`` is given."""
+    day = {"date": dt.date(2001, 2, 3), "annee": 2001, "mois": 2, "departement": "01"}
+    values = [day | dict(zip(("id", "num_poste", "nom_station", "temp_max", "date"), row)) for row in rows]
+    return spark.createDataFrame([tuple(v.get(c) for c in TYPED.fieldNames()) for v in values], TYPED)
+
+
+def test_report_reads_each_table_once(spark, data_dir, scratch):
+    typed = station_days(spark, f"{data_dir}/sf0.001")
+    first_observations(typed).write.parquet(f"{scratch}/kept")
+    clean_observations(typed).write.parquet(f"{scratch}/clean")
+    kept, clean = spark.read.schema(TYPED).parquet(f"{scratch}/kept"), spark.read.schema(CLEAN).parquet(f"{scratch}/clean")
+    assert _plan(quality_report(typed, clean, corrections=correction_counts(typed, kept=kept))).count("FileScan") == 3
+
+
+def test_report_of_odd_rows(spark):
+    def told(rows):
+        typed = _observations(spark, rows)
+        report = quality_report(typed, clean_observations(typed)).orderBy("position").collect()
+        assert [r.position for r in report] == list(range(1, len(report) + 1))
+        return [r.value for r in report if r.section == "summary"], [(r.metric, r.value) for r in report if r.section == "quality"]
+
+    assert told([]) == (["0", "0", "0", None, None, None, "0"], [])
+    assert told([(1, "01000001", "A", None)]) == (["1", "0", "1", "0.0", None, None, "0"], [])
+    rows = [(1, "01000001", "A", 5.0), (1, "01000001", "A", 5.0), (2, None, None, 5.0), (3, None, "a ", 99.0), (4, "01000002", "B", None)]
+    assert told(rows) == (["5", "3", "2", "60.0", "2001-02-03", "2001-02-03", "1"], [("partial", "3")])
