@@ -14,12 +14,14 @@ commit to it.  A load:
 5. adds the new rows to the annual summary (:mod:`climark.plans.annual_table`).
 
 A restart completes recorded plans before it makes its own, so pending departments and ids stay
-those of the first attempt, and a file is never committed twice.  Loads may run at the same
-time: each file is committed by exactly one of them.
+those of the first attempt, and a file is never committed twice.  It commits rows that are already
+written as they are.  Loads may run at the same time: each file is committed by exactly one of them.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -127,9 +129,29 @@ class LoadJob:
         self.annual_root = annual_root
         self.clean = clean
 
+    def taken(self, codes: set[str]) -> tuple[set[str], int]:
+        """Which departments of ``codes`` the table holds, and its largest id.
+
+        The rows stored before any load stay as they are.  They are read for the first load only,
+        which keeps the answer in the store; later ones read just the deliveries added since.
+        """
+        asked = hashlib.sha256(json.dumps(sorted(codes)).encode()).hexdigest()
+        note = f"{self.store.root}/judged/{asked}.json"
+        if not storage.exists(self.spark, note):
+            taken, top = stored_departments(self.store.read_stored(), codes)
+            storage.create_once(self.spark, note, json.dumps({"taken": sorted(taken), "top": top}))
+        else:
+            first = json.loads(storage.read_text(self.spark, note))
+            taken, top = set(first["taken"]), first["top"]
+        added = self.store.read_deliveries()
+        if added is None:
+            return taken, top
+        more, last = stored_departments(added, codes)
+        return taken | more, max(top, last)
+
     def plan(self, source: LineTable | FileFolder, deliveries: list[Delivery]) -> tuple[list[dict], int]:
         """Parse the files of pending departments; the fate of every file, and the largest stored id."""
-        taken, top = stored_departments(self.store.read(), {d.departement for d in deliveries})
+        taken, top = self.taken({d.departement for d in deliveries})
         unread = [d for d in deliveries if d.received and d.departement not in taken]
         return judged(deliveries, taken, source.stage(unread, f"{self.store.root}/parsed/{uuid.uuid4().hex}")), top
 
@@ -139,10 +161,13 @@ class LoadJob:
         loaded = [f for f in plan["files"] if f["status"] == "loaded"]
         todo = {f["name"] for f in loaded if file_key(f["name"]) not in done}
         if todo:
-            rows = numbered_rows(self.spark, loaded, plan["first_id"])
-            if len(todo) < len(loaded):
-                rows = rows.where(F.col("file_key").isin([file_key(n) for n in todo]))
-            place = self.store.write(rows)
+            place = self.store.written(plan)
+            if place is None:
+                rows = numbered_rows(self.spark, loaded, plan["first_id"])
+                if len(todo) < len(loaded):
+                    rows = rows.where(F.col("file_key").isin([file_key(n) for n in todo]))
+                place = self.store.write(rows)
+                self.store.note_written(plan, place)
             for f in loaded:
                 if f["name"] in todo:
                     self.store.publish(place, file_key(f["name"]))

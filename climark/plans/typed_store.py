rerun_load_after_stop: commit rows already written, judge stored rows once

Symptom: Each restart of an interrupted load wrote the remaining rows again, and each later load read all stored rows again to find pending departments.
Evidence: With two interruptions and a repeated load the stored table was scanned once for each of three plans, and the parsed rows were numbered and written three times.
Fix: A load notes where its rows are written, and a restart commits them from there if that write had ended. What the stored rows say about pending departments is kept beside the plans; later loads read only deliveries added since.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1804 -> 1385 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.75 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 8182 -> 6053 s, shuffle 7.31 -> 7.31 GB, spill 5.53 -> 1.85 GB, read 21.45 -> 16.47 GB, longest task 61 -> 41 s, peak JVM execution memory of a task 1913 -> 1242 MB; with hot keys, at 1 GB of input CPU 1731 -> 1469 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.76 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -62,6 +62,19 @@ class TypedStore:
         rows.write.partitionBy("file_key", "departement").parquet(f"{self.root}/{place}")
         return place
 
+    def note_written(self, plan: dict, place: str) -> None:
+        """Note where the rows of a plan are written, for an attempt that resumes it."""
+        storage.create_once(self.spark, f"{self.plans}/{plan['number']:08d}.rows", place)
+
+    def written(self, plan: dict) -> str | None:
+        """Where an earlier attempt has written the plan's rows to the end, if so.
+
+        Files committed before that attempt may be absent there, but they stay committed.
+        """
+        note = f"{self.plans}/{plan['number']:08d}.rows"
+        place = storage.read_text(self.spark, note) if storage.exists(self.spark, note) else None
+        return place if place and storage.is_complete(self.spark, f"{self.root}/{place}") else None
+
     def publish(self, place: str, key: str) -> bool:
         """Commit the rows of one delivered file; False if another load has done so.
 

@@ -6,6 +6,7 @@ import math
 import shutil
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from climark.plans import storage
 from climark.plans.annual_table import refresh_annual_table
 from climark.plans.load import LoadJob, load_logged
 from climark.plans.typed_store import TypedStore, file_key
+from climark.queries import LoadStopped, StoppingStore
 from climark.sources.deliveries import Delivery, FileFolder, LineTable, folder_deliveries, logged_deliveries
 
 HEADER = "NUM_POSTE;NOM_USUEL;LAT;LON;ALTI;AAAAMMJJ;RR;TN;TX;TM"
@@ -196,3 +198,37 @@ def test_the_annual_summary_grows_by_new_rows_only(spark, scratch):
     assert covered == [sorted([file_key("21"), "stored rows"]), sorted([file_key("22"), file_key("23")])]
     kept, rebuilt = (sorted(map(tuple, rows.collect())) for rows in (refresh_annual_table(store, root), annual_summary(store.read())))
     assert len(kept) == 3 and all(a == b or math.isclose(a, b) for x, y in zip(kept, rebuilt) for a, b in zip(x, y))
+
+
+def test_a_resumed_load_commits_the_rows_already_written(spark, scratch):
+    lines, files = _delivery(spark, ["21", "22", "23"])
+    store = StoppingStore(spark, f"{scratch}/store")
+    for stop in (1, 1, 3):
+        store.files_left = stop
+        with suppress(LoadStopped):
+            load_logged(LoadJob(store), lines, files)
+    assert len(storage.list_dirs(spark, f"{store.root}/data")) == 1
+    assert sorted((r.id, r.departement) for r in store.read().collect()) == [(i, str(21 + (i - 1) // 20)) for i in range(1, 61)]
+
+
+def test_rows_that_were_not_written_to_the_end_are_written_again(spark, scratch):
+    lines, files = _delivery(spark, ["21", "22"])
+    store = TypedStore(spark, f"{scratch}/store")
+    planned, top = LoadJob(store).plan(LineTable(lines), logged_deliveries(files))
+    store.note_written(store.record({"files": planned}, top), "data/load=half")
+    load_logged(LoadJob(store), lines, files)
+    assert sorted(r.id for r in store.read().collect()) == list(range(1, 41))
+
+
+def test_stored_rows_are_judged_for_the_first_load_only(spark, scratch, monkeypatch):
+    lines, files = _delivery(spark, ["21", "22", "23"])
+    earlier = TypedStore(spark, f"{scratch}/earlier")
+    load_logged(LoadJob(earlier), lines, files, ["21"])
+    earlier.read().write.parquet(f"{scratch}/stored")
+    store = TypedStore(spark, f"{scratch}/store", [f"{scratch}/stored"])
+    read = []
+    monkeypatch.setattr(store, "read_stored", lambda: read.append(1) or TypedStore.read_stored(store))
+    told = [{r.file_name: r.status for r in load_logged(LoadJob(store), lines, files).collect()} for _ in range(2)]
+    assert told == [{"21": "already_loaded", "22": "loaded", "23": "loaded"}, dict.fromkeys(("21", "22", "23"), "already_loaded")]
+    assert len(read) == 1
+    assert sorted(r.id for r in store.read().collect()) == list(range(1, 61))
