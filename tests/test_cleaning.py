@@ -6,6 +6,7 @@ import pytest
 
 from climark.operators.cleaning import (
     clean_observations,
+    cleaning_audit,
     correction_counts,
     dedup_keep_first,
     duplicate_station_days,
@@ -64,3 +65,20 @@ def test_report_of_odd_rows(spark):
     assert told([(1, "01000001", "A", None)]) == (["1", "0", "1", "0.0", None, None, "0"], [])
     rows = [(1, "01000001", "A", 5.0), (1, "01000001", "A", 5.0), (2, None, None, 5.0), (3, None, "a ", 99.0), (4, "01000002", "B", None)]
     assert told(rows) == (["5", "3", "2", "60.0", "2001-02-03", "2001-02-03", "1"], [("partial", "3")])
+
+
+def test_audit_finds_duplicates_in_one_shuffle(spark, data_dir, scratch):
+    typed = station_days(spark, f"{data_dir}/sf0.001")
+    first_observations(typed).write.parquet(f"{scratch}/kept")
+    plan = _plan(cleaning_audit(typed, kept=spark.read.schema(TYPED).parquet(f"{scratch}/kept")))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 1)
+
+
+def test_audit_of_repeated_ids_and_missing_keys(spark):
+    day = dt.date(2001, 2, 3)
+    rows = [
+        (3, "01000001", "A", 5.0), (1, "01000001", "A", 6.0), (1, "01000001", "A", 6.0), (2, "01000001", "A", None),
+        (5, None, "A", 5.0), (6, None, "A", 5.0), (7, "01000002", "A", 5.0, None), (8, "01000002", "A", 5.0, None), (9, "01000002", "A", 5.0, day),
+    ]
+    audit = cleaning_audit(_observations(spark, rows)).collect()
+    assert sorted((r.id, r.rule, r.kept_id) for r in audit) == [(2, "empty", None), (3, "duplicate", 1)]
